@@ -8,3 +8,11 @@ driver. Whole jobs that read a folder of Parquet tables live in
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions shipped to Python workers (mapInPandas, pandas UDFs) travel with
+# their code, so executors need not have this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -64,9 +64,14 @@ def describe_datetime(df: DataFrame, columns: Sequence[str] | None = None) -> Da
     down to the microsecond.
     """
     columns = list(columns) if columns is not None else temporal_columns(df)
-    m = moments(df, columns)
+    m = moments(df, columns).drop("mean")
     q = quartiles(df, columns).drop("n")
-    out = m.join(F.broadcast(q), "column_name", "left").orderBy("position")
+    # The mean is summed exactly in decimal: a double sum of microsecond
+    # values near 1.7e15 drifts by whole microseconds on large tables.
+    exact_mean = (long_form(df, columns).groupBy("column_name")
+                  .agg((F.sum(F.col("value").cast("decimal(38,0)")) / F.count(F.lit(1))).alias("mean")))
+    out = (m.join(F.broadcast(q), "column_name", "left")
+           .join(F.broadcast(exact_mean), "column_name", "left").orderBy("position"))
 
     def back(c: str):
         return micros_to_ntz(F.floor(F.col(c))).alias(c)
