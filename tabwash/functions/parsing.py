@@ -29,7 +29,7 @@ _SPACE = " \t\n\r\f\u000b"
 
 
 def trimmed(c: Column) -> Column:
-    return F.trim(c, _SPACE)
+    return F.trim(c, F.lit(_SPACE))
 
 
 def is_int_text(c: Column) -> Column:
