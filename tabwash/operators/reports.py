@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwash.operators.profile import info, missing_counts
+from tabwash.operators.profile import info
 
 
 def _side(df: DataFrame, tag: str) -> DataFrame:
-    i = info(df).select("column_name", "position", "data_type", "total_rows")
-    m = missing_counts(df).select("column_name", "missing")
-    return (i.join(m, "column_name")
-            .select("column_name", F.col("position").alias(f"pos_{tag}"),
-                    F.col("total_rows").alias(f"rows_{tag}"), F.col("missing").alias(f"missing_{tag}"),
-                    F.col("data_type").alias(f"type_{tag}")))
+    """One aggregate over ``df``: per column its position, type, missing count and the row count."""
+    i = info(df)
+    return i.select("column_name", F.col("position").alias(f"pos_{tag}"),
+                    F.col("total_rows").alias(f"rows_{tag}"),
+                    (F.col("total_rows") - F.col("non_missing")).alias(f"missing_{tag}"),
+                    F.col("data_type").alias(f"type_{tag}"))
 
 
 def change_report(before: DataFrame, after: DataFrame) -> DataFrame:

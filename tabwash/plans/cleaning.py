@@ -205,7 +205,9 @@ def clean_income_flagship(spark: SparkSession, root: str) -> DataFrame:
     deduped = materialize(C.drop_duplicates(df).select("annual_income"))
     filled = C.impute_median(deduped, "annual_income").select(
         F.col("annual_income").alias("x"), F.col("annual_income"))
-    clipped = C.clip_outliers(filled, "annual_income")
+    # The clipped column is described by several passes; writing it once keeps
+    # those passes from recomputing the median and the fences each time.
+    clipped = materialize(C.clip_outliers(filled, "annual_income"))
     changed = clipped.agg(F.count_if(F.col("annual_income") != F.col("x")).alias("clipped"))
     desc = describe_numeric(clipped.select("annual_income"))
     return desc.select(

@@ -14,9 +14,10 @@ feed, so such values do not round-trip byte for byte.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabwash.functions.columns import nan_to_null
+from tabwash.functions.columns import nan_to_null, qcol
 
 _TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _COMMON = {
@@ -59,3 +60,23 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
             .option("mode", "FAILFAST")
             .schema(schema)
             .csv(path))
+
+
+def read_csv(spark: SparkSession, paths, multi_line: bool = False) -> DataFrame:
+    """Read CSV files with a header into a typed table.
+
+    Every field is read as text, missing-value tokens become NULL, then each
+    column gets the narrowest of long, boolean, double or string that fits all
+    its present values (one aggregate decides all columns). Quoted line breaks
+    need ``multi_line=True``, which reads each file whole instead of in splits.
+    """
+    from tabwash.functions.parsing import missing_token
+    from tabwash.operators.convert import apply_inferred_types, infer_types
+
+    raw = (spark.read.option("header", "true").option("escape", '"').option("multiLine", str(multi_line).lower())
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+           .option("nullValue", _NULL_MARK).option("emptyValue", "")
+           .option("inferSchema", "false").csv(paths))
+    text = raw.select([missing_token(qcol(c)).alias(c) for c in raw.columns])
+    types = {r.column_name: r.inferred_type for r in infer_types(text).collect()}
+    return apply_inferred_types(text, types)

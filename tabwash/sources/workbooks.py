@@ -167,3 +167,15 @@ def workbook_cells(decoded: DataFrame) -> DataFrame:
 
 def workbook_quarantine(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("kind") == "error").select("file_id", "reason")
+
+
+def read_workbook_files(spark, paths) -> DataFrame:
+    """Decode every ``.xlsx`` file under ``paths`` into cells, one task per batch of files.
+
+    Files are read as bytes with the ``binaryFile`` source; ``file_id`` is a
+    hash of the path and ``file_name`` the path itself.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths)
+             .select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content"))
+    decoded = decode_workbooks(files)
+    return decoded.join(files.select("file_id", "file_name"), "file_id")

@@ -142,3 +142,23 @@ def test_reuploads_point_to_first(spark, folder):
     firsts = {r.file_id: r.first_file_id for r in rows}
     assert all(firsts[f] == f for f in set(firsts.values()))
     assert all(r.repeat == (r.file_id != r.first_file_id) for r in rows)
+
+
+def test_read_csv_files_and_workbooks_from_paths(spark, scratch):
+    import os
+    import tempfile
+
+    from tabwash.sources.csv_files import read_csv
+    from tabwash.sources.workbooks import read_workbook_files
+
+    folder = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("id,amount,flag,name\n007,1.5,true,x\n8,NA,False,\n")
+    df = read_csv(spark, os.path.join(folder, "a.csv"))
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "double", "boolean", "string"]
+    assert sorted(df.collect(), key=lambda r: r.id) == [(7, 1.5, True, "x"), (8, None, False, None)]
+    rows = '<row r="1"><c r="A1" t="inlineStr"><is><t>id</t></is></c></row><row r="2"><c r="A2"><v>3</v></c></row>'
+    with open(os.path.join(folder, "b.xlsx"), "wb") as fh:
+        fh.write(_xlsx(rows, []))
+    cells = read_workbook_files(spark, folder).where("kind = 'number'").collect()
+    assert [(c.column_name, c.number_value) for c in cells] == [("id", 3.0)]
