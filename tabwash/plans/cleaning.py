@@ -189,8 +189,13 @@ WHERE annual_income IS NULL OR (annual_income >= lo AND annual_income <= hi)
 
 
 def clean_applications(df: DataFrame) -> DataFrame:
-    """De-duplicate, fill income gaps with the median, clip income to the IQR fences."""
-    deduped = C.drop_duplicates(df)
+    """De-duplicate, fill income gaps with the median, clip income to the IQR fences.
+
+    The de-duplicated table is written once to the checkpoint folder: the
+    median, the fences and the clipped rows all read it, so the shuffle that
+    removes duplicates runs once.
+    """
+    deduped = materialize(C.drop_duplicates(df))
     filled = C.impute_median(deduped, "annual_income")
     return C.clip_outliers(filled, "annual_income")
 
