@@ -20,7 +20,7 @@ from tabwash.functions.columns import (
     present_value, qcol, temporal_columns, text_columns, type_name,
 )
 from tabwash.operators.quantiles import exact_quantiles
-from tabwash.operators.stats import QUARTILES, column_names, moments, quartiles, scalar
+from tabwash.operators.stats import QUARTILES, column_names, scalar, summary
 
 
 def info(df: DataFrame) -> DataFrame:
@@ -50,10 +50,7 @@ def missing_counts(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per numeric column."""
     columns = list(columns) if columns is not None else numeric_columns(df)
-    m = moments(df, columns)
-    q = quartiles(df, columns).drop("n")
-    return (m.join(F.broadcast(q), "column_name", "left")
-            .orderBy("position")
+    return (summary(df, columns).orderBy("position")
             .select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"))
 
 
@@ -64,14 +61,13 @@ def describe_datetime(df: DataFrame, columns: Sequence[str] | None = None) -> Da
     down to the microsecond.
     """
     columns = list(columns) if columns is not None else temporal_columns(df)
-    m = moments(df, columns).drop("mean")
-    q = quartiles(df, columns).drop("n")
     # The mean is summed exactly in decimal: a double sum of microsecond
     # values near 1.7e15 drifts by whole microseconds on large tables.
-    exact_mean = (long_form(df, columns).groupBy("column_name")
-                  .agg((F.sum(F.col("value").cast("decimal(38,0)")) / F.count(F.lit(1))).alias("mean")))
-    out = (m.join(F.broadcast(q), "column_name", "left")
-           .join(F.broadcast(exact_mean), "column_name", "left").orderBy("position"))
+    values = long_form(df, columns)
+    q = exact_quantiles(values, ["column_name"], QUARTILES, names=["p25", "p50", "p75"], extra={
+        "mean": lambda v: F.sum(v.cast("decimal(38,0)")) / F.count(F.lit(1)), "min": F.min, "max": F.max})
+    out = (column_names(df, columns).join(F.broadcast(q), "column_name", "left")
+           .withColumn("count", F.coalesce("n", F.lit(0)).cast("bigint")).orderBy("position"))
 
     def back(c: str):
         return micros_to_ntz(F.floor(F.col(c))).alias(c)

@@ -36,7 +36,8 @@ def _keys_join(left: DataFrame, right: DataFrame, keys: Sequence[str], small: bo
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], qs: Sequence[float],
                     value: str = "value", names: Sequence[str] | None = None,
-                    accuracy: int = DEFAULT_ACCURACY, small_keys: bool = True) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY, small_keys: bool = True,
+                    extra: dict | None = None) -> DataFrame:
     """Quantiles ``qs`` of ``value`` per group of ``keys``.
 
     ``values`` holds only present values (no NULL, no NaN). Returns one row per
@@ -44,6 +45,8 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], qs: Sequence[float],
     default ``q0, q1, ...``). ``small_keys`` says the number of groups is
     bounded (for example one group per column of a table), so the per-group
     bracket table may be broadcast; otherwise Spark picks the join.
+    ``extra`` maps output names to aggregate functions of the value column
+    (e.g. ``{"mean": F.avg}``); they are computed in the same first pass.
     """
     keys = list(keys)
     if not keys:
@@ -55,11 +58,13 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], qs: Sequence[float],
         pct += [max(0.0, q - margin), min(1.0, q + margin)]
     vals = values.select(*keys, F.col(value).cast("double").alias("_v"))
 
+    extra = dict(extra or {})
     stats = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
         F.percentile_approx("_v", pct, accuracy).alias("_br"),
+        *[fn(F.col("_v")).alias(f"_x{i}") for i, fn in enumerate(extra.values())],
     )
     # The sketch's rank error is at most n/accuracy, so with a margin of
     # 4/accuracy its brackets are sure to span the wanted ranks once n is at
@@ -104,7 +109,12 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], qs: Sequence[float],
     picked = picked.withColumn(
         "_qv", F.when(covered, value).otherwise(
             F.raise_error(F.lit("quantile sketch bracket missed its rank; raise accuracy"))))
-    return picked.groupBy(*keys).agg(
+    result = picked.groupBy(*keys).agg(
         F.max("_n").alias("n"),
         *[F.max(F.when(F.col("_qi") == i, F.col("_qv"))).alias(nm) for i, nm in enumerate(names)],
     )
+    if not extra:
+        return result
+    extras = stats.select(*keys, *[F.col(f"_x{i}").alias(nm) for i, nm in enumerate(extra)])
+    joined = _keys_join(result, extras, keys, small_keys)
+    return joined.select(*[result[k] for k in keys], "n", *names, *extra)

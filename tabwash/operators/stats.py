@@ -31,20 +31,19 @@ def quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = DEFAULT_ACC
                            accuracy=accuracy)
 
 
-def moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column_name, count, mean, std, min, max)`` over present values, every column listed."""
+def summary(df: DataFrame, columns: Sequence[str], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """``(column_name, position, count, mean, std, min, p25, p50, p75, max)`` for every column.
+
+    Moments ride along in the first pass of the quantile computation, so the
+    whole summary costs two passes over the values.
+    """
     values = long_form(df, list(columns))
-    agg = values.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
+    q = exact_quantiles(values, ["column_name"], QUARTILES, names=["p25", "p50", "p75"], accuracy=accuracy,
+                        extra={"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max})
     names = column_names(df, columns)
-    return (names.join(F.broadcast(agg), "column_name", "left")
-            .select("column_name", "position", F.coalesce("count", F.lit(0)).alias("count"),
-                    "mean", "std", "min", "max"))
+    return (names.join(F.broadcast(q), "column_name", "left")
+            .select("column_name", "position", F.coalesce("n", F.lit(0)).cast("bigint").alias("count"),
+                    "mean", "std", "min", "p25", "p50", "p75", "max"))
 
 
 def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5,
