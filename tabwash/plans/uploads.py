@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tabwash.functions.parsing import (
     BOOLEAN_TOKENS, is_float_text, is_int_text, parse_float, parse_int, parse_iso_date, trimmed,
 )
+from tabwash.functions.columns import qcol
 from tabwash.session import read_table, run_dir
 from tabwash.sources import uploads as U
 from tabwash.sources import workbooks as W
@@ -204,3 +205,20 @@ def load_uploads_canonical(spark: SparkSession, root: str, out: str | None = Non
     records, rejected = canonical_records(parsed, read_table(spark, root, "column_map"))
     _write(U.quarantine(parsed).unionByName(rejected), f"{out}/quarantine")
     return _write(records, f"{out}/records")
+
+
+def missing_share_by_upload(spark: SparkSession, root: str) -> DataFrame:
+    """Per loaded upload and canonical column: data rows and the share missing after loading.
+
+    Shows which uploads bring the gaps: a column the file lacks counts as
+    fully missing, as do values the conversion could not read.
+    """
+    parsed = U.parse_uploads(upload_files(spark, root))
+    records, _ = canonical_records(parsed, read_table(spark, root, "column_map"))
+    columns = [c for c in records.columns if c not in ("file_id", "row_no")]
+    cells = records.select("file_id", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), qcol(c).isNull().alias("_missing"))
+        for c in columns])))
+    return cells.groupBy("file_id", "column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.col("_missing").cast("double")).alias("missing_share"))

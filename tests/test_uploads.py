@@ -162,3 +162,16 @@ def test_read_csv_files_and_workbooks_from_paths(spark, scratch):
         fh.write(_xlsx(rows, []))
     cells = read_workbook_files(spark, folder).where("kind = 'number'").collect()
     assert [(c.column_name, c.number_value) for c in cells] == [("id", 3.0)]
+
+
+def test_missing_share_by_upload_matches_records(spark):
+    root = tables("sf0.01")
+    got = {(r.file_id, r.column_name): (r.rows, r.missing_share)
+           for r in J.missing_share_by_upload(spark, root).collect()}
+    parsed = U.parse_uploads(spark.read.parquet(f"{root}/upload_files.parquet"))
+    records, _ = J.canonical_records(parsed, spark.read.parquet(f"{root}/column_map.parquet"))
+    frame = records.toPandas()
+    for fid, part in frame.groupby("file_id"):
+        for col in [c for c in frame.columns if c not in ("file_id", "row_no")]:
+            rows, share = got[(fid, col)]
+            assert rows == len(part) and abs(share - part[col].isna().mean()) < 1e-12
