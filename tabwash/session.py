@@ -8,7 +8,6 @@ registered as the checkpoint directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,11 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder under the shared folder for one run of ``job``."""
-    path = f"{shared_dir(spark)}/tabwash/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """An unused path under the shared folder for one run of ``job``; its writer creates it."""
+    return f"{shared_dir(spark)}/tabwash/{job}/{uuid.uuid4().hex}"
 
 
 def table_path(root: str, name: str) -> str:
@@ -69,10 +65,13 @@ def read_table(spark: SparkSession, root: str, name: str):
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet in the shared folder and read it back.
 
     Used between steps of a job that reuse one intermediate result several
-    times, so it is computed once and survives the loss of an executor.
+    times: it is computed once, survives the loss of an executor, and later
+    steps still read only the columns they need.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, "steps")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
