@@ -33,7 +33,7 @@ SPACE = "▁"  # stands for a space in pieces
 # No piece holds a space behind another character, or a line feed: these units are encoded by themselves.
 UNIT = f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n"
 # A word is frequent if it makes up at least one in so many; so there are at most as many.
-FREQUENT = 1_000_000
+FREQUENT = 200_000
 LONGEST = 32  # characters of a word in the lattice
 
 
@@ -114,13 +114,16 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     """``word`` and ``ids`` of distinct words, by lattice; words with a character that is no piece are left out."""
     table = words.sparkSession.createDataFrame([(p, i, pieces.ranks[p]) for p, i in pieces.ids.items()], "piece string, id int, rank double")
     most = max(map(len, pieces.ids), default=1)
+    # Few bytes but much work; dealing by word also brings a word's edges together without a further shuffle.
+    words = words.repartition(4 * words.sparkSession.sparkContext.defaultParallelism, "word")
     edges = (words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
              .select("word", "start", F.explode(F.expr(f"sequence(start + 1, least(start + {most}, length(word)))")).alias("end"))
              .withColumn("piece", F.expr("substring(word, start + 1, end - start)")).join(F.broadcast(table), "piece"))
     lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("rank", "start", "end", "id"))).alias("edges"))
+    lattice = lattice.withColumn("joins", F.expr("filter(edges, e -> e.end - e.start > 1)"))
     # Boundaries between pieces; an edge over two of the present pieces removes the one between them.
-    merges = "transform(filter(edges, e -> array_position(at, e.start) > 0 and get(at, cast(array_position(at, e.start) as int) + 1) <=> e.end), e -> get(at, cast(array_position(at, e.start) as int)))"
-    folded = lattice.withColumn("at", F.expr(f"aggregate(sequence(1, length(word)), sequence(0, length(word)), (at, step) -> array_except(at, slice({merges}, 1, 1)))"))
+    merges = "transform(filter(joins, e -> array_position(at, e.start) > 0 and get(at, cast(array_position(at, e.start) as int) + 1) <=> e.end), e -> get(at, cast(array_position(at, e.start) as int)))"
+    folded = lattice.withColumn("at", F.expr(f"aggregate(slice(joins, 1, length(word) - 1), sequence(0, length(word)), (at, step) -> array_except(at, slice({merges}, 1, 1)))"))
     ids = F.expr("transform(slice(at, 1, size(at) - 1), (a, k) -> get(filter(edges, e -> e.start = a and e.end = at[k + 1]), 0).id)")
     return folded.select("word", ids.alias("ids")).where("forall(ids, i -> i is not null)")
 
