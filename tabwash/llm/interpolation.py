@@ -26,7 +26,7 @@ from tabwash.llm.words import Hashes, mix, words
 from tabwash.session import materialize, read_table
 
 # Bytes of text in a block.
-BLOCK = 6_000_000
+BLOCK = 5_000_000
 # One in so many training texts is deleted to learn the weights.
 DELETED = 10
 END = b""  # stands after the last word of a text, and before its first
