@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from heapq import heappop, heappush
@@ -65,6 +66,24 @@ class Pieces:
 
     def encode(self, word: str) -> tuple[int, ...]:
         """Ids of one unit: the best-ranked neighbours merge, the leftmost first, while any can."""
+        parts = self._merge(word) if len(word) <= LONGEST else self._merge_long(word)
+        return tuple(chain.from_iterable([self.ids[p]] if p in self.ids else [self.bytes_ids[b] for b in p.encode("utf-8", "surrogatepass")] for p in parts))
+
+    def _merge(self, word: str) -> list[str]:
+        parts, rank, never = list(word), self.ranks.get, float("inf")
+        ranks = [rank(a + b, never) for a, b in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < never:
+            i = ranks.index(best)
+            parts[i] += parts.pop(i + 1)
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank(parts[i - 1] + parts[i], never)
+            if i < len(ranks):
+                ranks[i] = rank(parts[i] + parts[i + 1], never)
+        return parts
+
+    def _merge_long(self, word: str) -> list[str]:
+        """The same with a heap, whose time stays in proportion to long runs without spaces."""
         parts: list[str | None] = list(word)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         heap: list[tuple[float, int, str]] = []
@@ -85,8 +104,7 @@ class Pieces:
                 before[after[j]] = i
             offer(before[i])
             offer(i)
-        left = [p for p in parts if p is not None]
-        return tuple(chain.from_iterable([self.ids[p]] if p in self.ids else [self.bytes_ids[b] for b in p.encode("utf-8", "surrogatepass")] for p in left))
+        return [p for p in parts if p is not None]
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of the ids, without the space that encoding puts in front."""
@@ -101,7 +119,7 @@ class Words(dict):
         self.pieces, self.frequent = pieces, frequent
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) > len(self.frequent) + 500_000:
+        if len(self) > len(self.frequent) + 250_000:
             self.clear()
             self.update(self.frequent)
         ids = self.pieces.encode(word)
@@ -110,6 +128,23 @@ class Words(dict):
         return ids
 
 
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word`` and ``n`` of the units of all texts that are short enough for the lattice."""
+    unit = re.compile(UNIT)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: Counter[str] = Counter()
+        for batch in chain(batches, [None]):
+            for text in batch["text"] if batch is not None else []:
+                seen.update(unit.findall(SPACE + text.replace(" ", SPACE)))
+            if batch is None or len(seen) > 200_000:
+                yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}).astype({"word": object, "n": "int64"})
+                seen.clear()
+
+    counted = docs.where("text <> ''").select("text").mapInPandas(run, "word string, n long")
+    return counted.where(f"length(word) <= {LONGEST}").groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     """``word`` and ``ids`` of distinct words, by lattice; words with a character that is no piece are left out."""
     table = words.sparkSession.createDataFrame([(p, i, pieces.ranks[p]) for p, i in pieces.ids.items()], "piece string, id int, rank double")
@@ -137,8 +172,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     comes back as a space). Columns of these names are replaced.
     """
     pieces = Pieces.load(model)
-    units = docs.where("text <> ''").select(F.explode(F.regexp_extract_all(F.concat(F.lit(SPACE), F.translate("text", " ", SPACE)), F.lit(UNIT), F.lit(0))).alias("word"))
-    counted = materialize(units.groupBy("word").agg(F.count("*").alias("n")).where(f"length(word) <= {LONGEST}"))
+    counted = materialize(count_words(docs))
     total = counted.agg(F.sum("n")).first()[0] or 0
     frequent = encode_words(counted.where(F.col("n") * FREQUENT >= total).select("word"), pieces)
     shared = docs.sparkSession.sparkContext.broadcast((pieces, {r["word"]: tuple(r["ids"]) for r in frequent.toLocalIterator()}))
@@ -148,7 +182,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces, known = shared.value
         words = Words(pieces, known)
-        for batch in batches:
+        for batch in (rows.iloc[k : k + 1000] for rows in batches for k in range(0, len(rows), 1000)):
             out, same = [], []
             for text in batch["text"]:
                 found = unit.findall(SPACE + text.replace(" ", SPACE)) if text else []
