@@ -9,7 +9,7 @@ one at each step.
 
 The lattice encodes the frequent words once for the whole corpus. There is a
 bound to their number, so every task gets their table; the words that are left
-are encoded where they stand, by the same rule.
+are encoded where they stand, by the SentencePiece library.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -30,119 +29,75 @@ from pyspark.sql import functions as F
 
 from tabwash.session import materialize, read_table
 
-SPACE = "▁"  # stands for a space in pieces
+SPACE = "▁"  # stands for a space in the model's pieces
 # No piece holds a space behind another character, or a line feed: these units are encoded by themselves.
-UNIT = f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n"
+UNIT = re.compile(" *[^ \n]+| +|\n")
 # A word is frequent if it makes up at least one in so many; so there are at most as many.
-FREQUENT = 200_000
+FREQUENT = 1_000_000
 LONGEST = 32  # characters of a word in the lattice
+RARE = 250_000  # other words whose ids a task keeps
+
+
+def units(text: str) -> list[str]:
+    """Words with the spaces before them, line feeds, and perhaps empty strings."""
+    if not text:
+        return []
+    text = " " + text.replace(SPACE, " ")
+    if "  " in text or "\0" in text:
+        return UNIT.findall(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")  # the same, faster
 
 
 @dataclass
 class Pieces:
-    """A model's pieces: ids by text, ranks (0 merges first), bytes by id."""
+    """A model and its pieces: ids and ranks (the lowest merges first) by text, bytes by id."""
 
+    model: sentencepiece.SentencePieceProcessor
     ids: dict[str, int] = field(default_factory=dict)
     ranks: dict[str, float] = field(default_factory=dict)
-    bytes_ids: list[int] = field(default_factory=lambda: [0] * 256)
     texts: list[bytes] = field(default_factory=list)
 
     @classmethod
     def load(cls, path: str) -> Pieces:
-        model, own = sentencepiece.SentencePieceProcessor(model_file=path), cls()
+        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        own = cls(model)
         for i in range(model.vocab_size()):
             text = model.id_to_piece(i)
             if model.is_byte(i):
-                own.bytes_ids[int(text[1:-1], 16)] = i
                 own.texts.append(bytes([int(text[1:-1], 16)]))
             elif model.is_control(i) or model.is_unknown(i):
                 own.texts.append(b"")
             else:
+                text = text.replace(SPACE, " ")
                 own.ids[text], own.ranks[text] = i, -model.get_score(i)
-                own.texts.append(text.replace(SPACE, " ").encode())
-        if any(re.search(f"[^{SPACE}]{SPACE}|\n", text) for text in own.ids):
+                own.texts.append(text.encode())
+        if any(re.search("[^ ] |\n", text) for text in own.ids):
             raise ValueError("the model has pieces that reach over words")
         return own
 
-    def encode(self, word: str) -> tuple[int, ...]:
-        """Ids of one unit: the best-ranked neighbours merge, the leftmost first, while any can."""
-        parts = self._merge(word) if len(word) <= LONGEST else self._merge_long(word)
-        return tuple(chain.from_iterable([self.ids[p]] if p in self.ids else [self.bytes_ids[b] for b in p.encode("utf-8", "surrogatepass")] for p in parts))
-
-    def _merge(self, word: str) -> list[str]:
-        parts, rank, never = list(word), self.ranks.get, float("inf")
-        ranks = [rank(a + b, never) for a, b in zip(parts, parts[1:])]
-        while ranks and (best := min(ranks)) < never:
-            i = ranks.index(best)
-            parts[i] += parts.pop(i + 1)
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank(parts[i - 1] + parts[i], never)
-            if i < len(ranks):
-                ranks[i] = rank(parts[i] + parts[i + 1], never)
-        return parts
-
-    def _merge_long(self, word: str) -> list[str]:
-        """The same with a heap, whose time stays in proportion to long runs without spaces."""
-        parts: list[str | None] = list(word)
-        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        heap: list[tuple[float, int, str]] = []
-
-        def offer(i: int) -> None:
-            if i >= 0 and after[i] < len(parts) and (rank := self.ranks.get(both := parts[i] + parts[after[i]])) is not None:
-                heappush(heap, (rank, i, both))
-
-        for i in range(len(parts)):
-            offer(i)
-        while heap:
-            _, i, both = heappop(heap)
-            j = after[i]
-            if parts[i] is None or j >= len(parts) or parts[i] + parts[j] != both:
-                continue
-            parts[i], parts[j], after[i] = both, None, after[j]
-            if after[j] < len(parts):
-                before[after[j]] = i
-            offer(before[i])
-            offer(i)
-        return [p for p in parts if p is not None]
+    def encode(self, words: list[str]) -> list[list[int]]:
+        """Ids of each unit; the line feed in front keeps the library from adding a space."""
+        return [ids[2:] for ids in self.model.encode(["\n" + w for w in words], num_threads=1)]
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of the ids, without the space that encoding puts in front."""
-        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
-
-
-class Words(dict):
-    """Ids by word: the frequent ones, and others as they come."""
-
-    def __init__(self, pieces: Pieces, frequent: dict[str, tuple[int, ...]]):
-        super().__init__(frequent)
-        self.pieces, self.frequent = pieces, frequent
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) > len(self.frequent) + 250_000:
-            self.clear()
-            self.update(self.frequent)
-        ids = self.pieces.encode(word)
-        if len(word) <= LONGEST:
-            self[word] = ids
-        return ids
+        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` and ``n`` of the units of all texts that are short enough for the lattice."""
-    unit = re.compile(UNIT)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[str] = Counter()
         for batch in chain(batches, [None]):
             for text in batch["text"] if batch is not None else []:
-                seen.update(unit.findall(SPACE + text.replace(" ", SPACE)))
+                seen.update(units(text))
             if batch is None or len(seen) > 200_000:
                 yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}).astype({"word": object, "n": "int64"})
                 seen.clear()
 
     counted = docs.where("text <> ''").select("text").mapInPandas(run, "word string, n long")
-    return counted.where(f"length(word) <= {LONGEST}").groupBy("word").agg(F.sum("n").alias("n"))
+    return counted.where(f"length(word) between 1 and {LONGEST}").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
@@ -176,17 +131,19 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     total = counted.agg(F.sum("n")).first()[0] or 0
     frequent = encode_words(counted.where(F.col("n") * FREQUENT >= total).select("word"), pieces)
     shared = docs.sparkSession.sparkContext.broadcast((pieces, {r["word"]: tuple(r["ids"]) for r in frequent.toLocalIterator()}))
-    unit = re.compile(UNIT)
     kept = [c for c in docs.columns if c not in ("text", "ids", "decodes")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces, known = shared.value
-        words = Words(pieces, known)
+        words = dict(known)
         for batch in (rows.iloc[k : k + 1000] for rows in batches for k in range(0, len(rows), 1000)):
-            out, same = [], []
-            for text in batch["text"]:
-                found = unit.findall(SPACE + text.replace(" ", SPACE)) if text else []
-                out.append(np.fromiter(chain.from_iterable(map(words.__getitem__, found)), np.int32))
+            out, same, found = [], [], [units(text) for text in batch["text"]]
+            if len(words) > len(known) + RARE:
+                words = dict(known)
+            rare = list(set(chain.from_iterable(found)).difference(words))
+            words.update(zip(rare, pieces.encode(rare)))
+            for text, own in zip(batch["text"], found):
+                out.append(np.fromiter(chain.from_iterable(map(words.__getitem__, own)), np.int32))
                 same.append(pieces.decode(out[-1]) == (text or "").replace(SPACE, " "))
             yield batch[kept].assign(ids=out, decodes=same)
 
@@ -200,7 +157,7 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def text(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: None if x is None else shared.value.decode(x))
+        return ids.map(lambda x: None if x is None else shared.value.decode(np.asarray(x)))
 
     return encoded.withColumn("text", text("ids"))
 
