@@ -33,7 +33,7 @@ SPACE = "▁"  # stands for a space in the model's pieces
 # No piece holds a space behind another character, or a line feed: these units are encoded by themselves.
 UNIT = re.compile(" *[^ \n]+| +|\n")
 # A word is frequent if it makes up at least one in so many; so there are at most as many.
-FREQUENT = 1_000_000
+FREQUENT = 300_000
 LONGEST = 32  # characters of a word in the lattice
 RARE = 250_000  # other words whose ids a task keeps
 
@@ -130,7 +130,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     counted = materialize(count_words(docs))
     total = counted.agg(F.sum("n")).first()[0] or 0
     frequent = encode_words(counted.where(F.col("n") * FREQUENT >= total).select("word"), pieces)
-    shared = docs.sparkSession.sparkContext.broadcast((pieces, {r["word"]: tuple(r["ids"]) for r in frequent.toLocalIterator()}))
+    shared = docs.sparkSession.sparkContext.broadcast((pieces, {r["word"]: tuple(r["ids"]) for r in frequent.collect()}))
     kept = [c for c in docs.columns if c not in ("text", "ids", "decodes")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
