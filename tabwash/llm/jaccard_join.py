@@ -3,15 +3,16 @@
 The distance 1 - J is a metric. The join groups documents into regions and
 compares only within them:
 
-1. Candidate regions. A document's shingles are cut into segments by hash, one
-   more than the number of shingles by which two linked sets can differ, so
-   linked sets agree on a whole segment. Documents that agree on one belong
-   to one region.
+1. Candidate regions. A document's shingles are cut into segments by hash, more
+   than the number of shingles by which two linked sets can differ, so linked
+   sets agree on whole segments. Documents that agree on one belong to one
+   region.
 2. A region too large for one task is divided among pivots drawn from it.
    Every document goes to the Voronoi cell of its nearest pivot, and also to
    each cell whose pivot is at most twice the join radius further away: by the
-   triangle inequality every linked pair then meets in a cell. Cells are
-   divided again until they fit. A cell that pivots no longer divide is
+   triangle inequality every linked pair then meets in a cell. Documents that
+   are far from all pivots share a cell of their own, which those within
+   twice the radius of it join too. Cells are divided again until they fit. A cell that pivots no longer divide is
    compared block against block.
 3. Within a region all sets are compared exactly.
 
@@ -37,6 +38,8 @@ from tabwash.session import materialize, read_table
 # A region is compared in one task up to this many documents and shingles.
 REGION_DOCS, REGION_SHINGLES = 2048, 8_000_000
 PIVOTS = 16
+# Documents among which common shingles are looked for.
+SAMPLE = 20_000
 
 
 def size_classes(percent: int, most: int) -> np.ndarray:
@@ -47,33 +50,56 @@ def size_classes(percent: int, most: int) -> np.ndarray:
     return np.array(starts)
 
 
-def segment_keys(found: np.ndarray, percent: int, classes: np.ndarray) -> np.ndarray:
+def segment_keys(found: np.ndarray, percent: int, classes: np.ndarray, common: np.ndarray) -> np.ndarray:
     """Hashes of the segments of a sorted shingle set, for its size class and the one below.
 
-    Sets of a class and the next differ in at most ``differ`` shingles. With
-    three segments more than that, at least three agree; empty segments are
-    left out unless there are over two of them, so none of the agreeing ones
-    is missed.
+    Sets of a class and the next differ in at most ``differ`` shingles, so more
+    than ``spare`` of the segments agree. Segments without a shingle outside
+    ``common`` would join texts that share no more than a heading. They are
+    left out unless there are over ``spare`` of them: so one of the agreeing
+    segments is always there, whatever ``common`` holds.
     """
     at = int(np.searchsorted(classes, len(found), "right")) - 1
+    rare = np.ones(len(found), np.int64)
+    if len(common):
+        rare -= common[np.minimum(np.searchsorted(common, found), len(common) - 1)] == found
     keys = []
     for c in {at, max(at - 1, 0)}:
         differ = int(classes[c + 1] - 1) * (100 - percent) // percent
         if not differ:
             continue  # only equal sets link
-        n = differ + 3
+        spare = 2 + differ // 10
+        n = differ + 1 + spare
         edges = (np.arange(1, n, dtype=np.float64) * (2.0**64 / n)).astype(np.uint64)
         cuts = np.concatenate([[0], np.searchsorted(found, edges), [len(found)]])
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found), dtype=np.uint64)])
-        part = sums[cuts[1:]] - sums[cuts[:-1]]
-        key = mix(part + np.arange(n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(c << 40))
-        full = cuts[1:] > cuts[:-1]
-        keys.append(key if n - full.sum() > 2 else key[full])
+        within = lambda values: np.diff(np.concatenate([np.zeros(1, values.dtype), np.cumsum(values, dtype=values.dtype)])[cuts])
+        key = mix(within(mix(found)) + np.arange(n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(c << 40))
+        telling = within(rare) > 0
+        keys.append(key if n - telling.sum() > spare else key[telling])
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
+    """Sorted shingles that at least three of about ``SAMPLE`` documents share.
+
+    They only speed the join up; its result does not depend on them. Of a very
+    long text the 5,000 smallest hashes count.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = Hashes()
+        for batch in batches:
+            for text in batch["text"]:
+                yield pd.DataFrame({"shingle": shingles(hashes.of(words(text)), width)[:5000].view(np.int64)})
+
+    part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, docs.count() // SAMPLE))) == 0).select("text")
+    seen = part.mapInPandas(run, "shingle long").groupBy("shingle").count().where("count > 2").select("shingle").toPandas()
+    return np.sort(seen["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
 def _describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Set size, digest of the set and segment keys of every text."""
+    common = common_shingles(docs, width)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, classes = Hashes(), size_classes(percent, 1 << 40)
@@ -82,7 +108,7 @@ def _describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for i, text in zip(batch["doc_id"], batch["text"]):
                 found = shingles(hashes.of(words(text)), width)
                 out.append((i, len(found), xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None,
-                            segment_keys(found, percent, classes).tobytes() if len(found) else b""))
+                            segment_keys(found, percent, classes, common).tobytes() if len(found) else b""))
             yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "digest", "keys"])
 
     return docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(
@@ -205,7 +231,8 @@ def _divide(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
                     other = np.frombuffer(pivot["shingles"], np.uint64)
                     both = len(np.intersect1d(own, other, assume_unique=True))
                     away.append(1 - both / (len(own) + len(other) - both))
-                near.append([k for k, d in enumerate(away) if d <= min(away) + 2 * radius + 1e-9])
+                cells = [k for k, d in enumerate(away) if d < 1 and d <= min(away) + 2 * radius + 1e-9]
+                near.append(cells + [PIVOTS] * (min(away) >= 1 - 2 * radius - 1e-9))
             yield batch.assign(near=near, was=batch["docs"])[["doc_id", "region", "shingles", "was", "near"]]
 
     parts = (loose.join(pivots, "region").select("doc_id", "region", "shingles", "docs", "pivots")
