@@ -39,7 +39,7 @@ from tabwash.session import materialize, read_table
 REGION_DOCS, REGION_SHINGLES = 2048, 8_000_000
 PIVOTS = 16
 # Documents among which common shingles are looked for.
-SAMPLE = 20_000
+SAMPLE = 8000
 
 
 def size_classes(percent: int, most: int) -> np.ndarray:
