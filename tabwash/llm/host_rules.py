@@ -60,7 +60,7 @@ def describe(docs: DataFrame) -> DataFrame:
             .drop("_windows", "_found"))
 
 
-def beta_prior(hosts: DataFrame, rule: str) -> list:
+def beta_prior(rule: str) -> list:
     """Expressions for the prior's mean and strength, by moments over all hosts.
 
     The spread of the true rates is the spread of the observed ones less what
@@ -73,26 +73,30 @@ def beta_prior(hosts: DataFrame, rule: str) -> list:
     return [mean.alias(f"{rule}_mean"), F.least(strength, F.lit(1000.0)).alias(f"{rule}_strength")]
 
 
+def host_shares(described: DataFrame) -> DataFrame:
+    """Each host's worst failure rate among the rules, after shrinking."""
+    fails = {f"_{name}": F.expr(f"coalesce({rule}, false)").cast("long") for name, rule in RULES.items()}
+    hosts = materialize(described.where("source is not null").withColumns(fails).groupBy(F.col("source").alias("_host"))
+                        .agg(F.count("*").alias("docs"), *[F.sum(c).alias(c) for c in fails]))
+    prior = hosts.agg(*[x for c in fails for x in beta_prior(c)]).first()
+    shrunk = [(F.col(c) + (prior[f"{c}_mean"] or 0.0) * prior[f"{c}_strength"]) / (F.col("docs") + prior[f"{c}_strength"]) for c in fails]
+    return hosts.select("_host", F.greatest(*shrunk).alias("host_failed_share"))
+
+
 def judge(described: DataFrame, most_failed: float = MOST_FAILED) -> DataFrame:
     """Adds ``base_failed``, ``host_failed_share`` and ``kept`` to described documents.
 
     ``source`` names the host. A host's share is its worst rule's failure rate
     after shrinking; its documents are dropped where it is above
-    ``most_failed``. Documents without a host are judged by themselves.
+    ``most_failed``. Documents without a host are judged by themselves. The
+    rows are read twice: store narrow ones before.
     """
-    fails = {f"_{name}": F.expr(f"coalesce({rule}, false)").cast("long") for name, rule in RULES.items()}
-    rows = materialize(described.withColumn("base_failed", F.expr(f"({RULES['short']}) or ({RULES['repetitive']})")))
-    hosts = (rows.where("source is not null").withColumns(fails).groupBy(F.col("source").alias("_host"))
-             .agg(F.count("*").alias("docs"), *[F.sum(c).alias(c) for c in fails]))
-    hosts = materialize(hosts)
-    prior = hosts.agg(*[x for c in fails for x in beta_prior(hosts, c)]).first()
-    shrunk = [(F.col(c) + (prior[f"{c}_mean"] or 0.0) * prior[f"{c}_strength"]) / (F.col("docs") + prior[f"{c}_strength"]) for c in fails]
-    verdicts = hosts.select("_host", F.greatest(*shrunk).alias("host_failed_share"))
-    out = rows.drop("host_failed_share", "kept").join(bounded(verdicts), F.col("source") == F.col("_host"), "left").drop("_host")
+    rows = described.withColumn("base_failed", F.expr(f"({RULES['short']}) or ({RULES['repetitive']})")).drop("host_failed_share", "kept")
+    out = rows.join(bounded(host_shares(described)), F.col("source") == F.col("_host"), "left").drop("_host")
     return out.withColumn("kept", ~F.col("base_failed") & (F.coalesce("host_failed_share", F.lit(0.0)) <= most_failed))
 
 
 def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and verdict for every document, with its source as host."""
-    docs = describe(read_table(spark, tables, "documents").select("doc_id", "source", "text")).drop("text")
+    docs = materialize(describe(read_table(spark, tables, "documents").select("doc_id", "source", "text")).drop("text"))
     return judge(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_failed_share")

@@ -132,10 +132,10 @@ def _candidates(described: DataFrame) -> DataFrame:
     """
     spark = described.sparkSession
     total = described.agg(F.sum(F.octet_length("keys")) / 8).first()[0] or 0
-    buckets = int(total // 1_500_000) + 2 * spark.sparkContext.defaultParallelism
+    buckets = int(total // 600_000) + 2 * spark.sparkContext.defaultParallelism
 
     def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (rows.iloc[k : k + 2000] for rows in batches for k in range(0, len(rows), 2000)):
             sizes = batch["keys"].str.len().to_numpy() // 8
             keys = np.frombuffer(b"".join(batch["keys"]), np.uint64)
             ids = np.repeat(batch["doc_id"].to_numpy(np.int64), sizes)
