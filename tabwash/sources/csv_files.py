@@ -69,14 +69,23 @@ def read_csv(spark: SparkSession, paths, multi_line: bool = False) -> DataFrame:
     column gets the narrowest of long, boolean, double or string that fits all
     its present values (one aggregate decides all columns). Quoted line breaks
     need ``multi_line=True``, which reads each file whole instead of in splits.
+    Columns are named by the first file's header; a blank name becomes
+    ``Unnamed: <position>`` and a repeated one gets a number. Short rows end in
+    NULLs; a row with more fields than the header fails the read.
     """
     from tabwash.functions.parsing import missing_token
     from tabwash.operators.convert import apply_inferred_types, infer_types
+    from tabwash.sources.uploads import header_names
 
-    raw = (spark.read.option("header", "true").option("escape", '"').option("multiLine", str(multi_line).lower())
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .option("nullValue", _NULL_MARK).option("emptyValue", "")
-           .option("inferSchema", "false").csv(paths))
-    text = raw.select([missing_token(qcol(c)).alias(c) for c in raw.columns])
+    reader = (spark.read.option("escape", '"').option("multiLine", str(multi_line).lower())
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+              .option("nullValue", _NULL_MARK).option("emptyValue", ""))
+    header = reader.option("header", "false").csv(paths).first()
+    names = header_names([(h or "").removeprefix("\ufeff") for h in header or []])
+    fields = [T.StructField(f"_{i}", T.StringType()) for i in range(len(names) + 1)]
+    raw = reader.option("header", "true").schema(T.StructType(fields)).csv(paths)
+    message = F.concat(F.lit("a row has more fields than the header in "), F.input_file_name())
+    more = F.col(f"_{len(names)}").isNotNull()
+    text = raw.select([F.when(more, F.raise_error(message)).otherwise(missing_token(F.col(f"_{i}"))).alias(c) for i, c in enumerate(names)])
     types = {r.column_name: r.inferred_type for r in infer_types(text).collect()}
     return apply_inferred_types(text, types)

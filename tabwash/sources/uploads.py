@@ -40,15 +40,14 @@ class Unreadable(ValueError):
 def header_names(raw: list[str]) -> list[str]:
     """Column names from raw header texts: blanks named by position, repeats numbered."""
     named = [h if h != "" else f"Unnamed: {i}" for i, h in enumerate(raw)]
-    seen: dict[str, int] = {}
-    out = []
+    taken, seen, out = set(named), set(), []
     for h in named:
-        if h in seen:
-            seen[h] += 1
-            out.append(f"{h}.{seen[h]}")
-        else:
-            seen[h] = 0
-            out.append(h)
+        name, n = h, 0
+        while name in seen or (n and name in taken):
+            n += 1
+            name = f"{h}.{n}"
+        seen.add(name)
+        out.append(name)
     return out
 
 
@@ -62,6 +61,7 @@ def split_csv(data: bytes) -> tuple[list[str], list[list[str]]]:
         raise Unreadable(f"not UTF-8 at byte {exc.start}") from None
     if text.startswith("\ufeff"):
         text = text[1:]
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))  # one field may fill the file
     try:
         rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
     except csv.Error as exc:

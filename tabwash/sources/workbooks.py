@@ -60,37 +60,44 @@ def _text(el) -> str:
 
 
 def read_first_sheet(data: bytes) -> list[tuple[int, int, str, object]]:
-    """``(sheet row number, column index, kind, value)`` of every present cell."""
+    """``(sheet row number, column index, kind, value)`` of every present cell.
+
+    Whatever goes wrong while decoding means that the workbook is corrupt.
+    """
     try:
-        z = zipfile.ZipFile(io.BytesIO(data))
-        wb = ET.fromstring(z.read("xl/workbook.xml"))
-        first = wb.find("m:sheets/m:sheet", _NS)
-        if first is None:
-            raise CorruptWorkbook("workbook has no sheet")
-        rid = first.get(f"{{{_NS['r']}}}id")
-        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        target = next(r.get("Target") for r in rels.iterfind("p:Relationship", _NS) if r.get("Id") == rid)
-        sheet_path = target.lstrip("/") if target.startswith("/") else "xl/" + target
-        names = set(z.namelist())
-        shared = []
-        if "xl/sharedStrings.xml" in names:
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.iterfind("m:si", _NS)]
-        date_styles: set[int] = set()
-        if "xl/styles.xml" in names:
-            st = ET.fromstring(z.read("xl/styles.xml"))
-            custom = {int(f.get("numFmtId")): f.get("formatCode", "")
-                      for f in st.iterfind("m:numFmts/m:numFmt", _NS)}
-            for i, xf in enumerate(st.iterfind("m:cellXfs/m:xf", _NS)):
-                fid = int(xf.get("numFmtId", "0"))
-                if fid in _DATE_FORMAT_IDS or (fid in custom and _is_date_code(custom[fid])):
-                    date_styles.add(i)
-        sheet = ET.fromstring(z.read(sheet_path))
+        return _first_sheet(data)
     except CorruptWorkbook:
         raise
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, StopIteration, EOFError, OSError) as exc:
+    except Exception as exc:
         raise CorruptWorkbook(f"cannot open workbook: {type(exc).__name__}: {exc}") from None
 
+
+def _first_sheet(data: bytes) -> list[tuple[int, int, str, object]]:
+    z = zipfile.ZipFile(io.BytesIO(data))
+    wb = ET.fromstring(z.read("xl/workbook.xml"))
+    first = wb.find("m:sheets/m:sheet", _NS)
+    if first is None:
+        raise CorruptWorkbook("workbook has no sheet")
+    rid = first.get(f"{{{_NS['r']}}}id")
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    target = next(r.get("Target") for r in rels.iterfind("p:Relationship", _NS) if r.get("Id") == rid)
+    sheet_path = target.lstrip("/") if target.startswith("/") else "xl/" + target
+    names = set(z.namelist())
+    shared = []
+    if "xl/sharedStrings.xml" in names:
+        sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
+        shared = [_text(si) for si in sst.iterfind("m:si", _NS)]
+    date_styles: set[int] = set()
+    if "xl/styles.xml" in names:
+        st = ET.fromstring(z.read("xl/styles.xml"))
+        custom = {int(f.get("numFmtId")): f.get("formatCode", "")
+                  for f in st.iterfind("m:numFmts/m:numFmt", _NS)}
+        for i, xf in enumerate(st.iterfind("m:cellXfs/m:xf", _NS)):
+            fid = int(xf.get("numFmtId", "0"))
+            if fid in _DATE_FORMAT_IDS or (fid in custom and _is_date_code(custom[fid])):
+                date_styles.add(i)
+    sheet = ET.fromstring(z.read(sheet_path))
+
     out = []
     for row in sheet.iterfind("m:sheetData/m:row", _NS):
         rnum = int(row.get("r"))

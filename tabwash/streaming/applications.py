@@ -36,7 +36,8 @@ def dedupe_stream(stream: DataFrame, target: str, checkpoint: str, keys: list[st
     arriving any time later are dropped (the state has no expiry).
     """
     clean = nan_to_null(stream)
-    every = [qcol(c) for c in clean.columns]
+    # Hashes skip NULLs, so a flag beside each column tells where they stand.
+    every = [x for c in clean.columns for x in (qcol(c), qcol(c).isNull())]
     keyed = (clean.withColumn("_h1", F.xxhash64(F.lit(17), *every))
              .withColumn("_h2", F.xxhash64(F.lit(7919), *every)))
     distinct = keyed.dropDuplicates([*keys, "_h1", "_h2"]).drop("_h1", "_h2")
