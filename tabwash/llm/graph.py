@@ -27,6 +27,7 @@ def components(edges: DataFrame, most_rounds: int = 60) -> DataFrame:
     of the longest chain. Edges with a null end or equal ends only add their
     node; an empty table gives an empty one.
     """
+    edges = materialize(edges.select("a", "b"))  # they may be dear to find, and are read twice
     nodes = materialize(edges.select(F.explode(F.array("a", "b")).alias("id")).where("id is not null").distinct())
     stars = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None

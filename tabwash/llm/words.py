@@ -17,10 +17,10 @@ def words(text: str | None) -> list[bytes]:
 
 
 class Hashes(dict):
-    """64-bit hash of each word met, kept while there are fewer than 300,000."""
+    """64-bit hash of each word met, kept while there are fewer than 150,000."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 300_000:
+        if len(self) >= 150_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
