@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tabwash.llm.graph import bounded, components
-from tabwash.llm.words import Hashes, mix, shingles, words
+from tabwash.llm.words import Hashes, mix, shingles, slices, words
 from tabwash.session import materialize, read_table
 
 # A region is compared in one task up to this many documents and shingles.
@@ -103,7 +103,7 @@ def _describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, classes = Hashes(), size_classes(percent, 1 << 40)
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for i, text in zip(batch["doc_id"], batch["text"]):
                 found = shingles(hashes.of(words(text)), width)
@@ -135,7 +135,7 @@ def _candidates(described: DataFrame) -> DataFrame:
     buckets = int(total // 600_000) + 2 * spark.sparkContext.defaultParallelism
 
     def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in (rows.iloc[k : k + 2000] for rows in batches for k in range(0, len(rows), 2000)):
+        for batch in slices(batches, 2000):
             sizes = batch["keys"].str.len().to_numpy() // 8
             keys = np.frombuffer(b"".join(batch["keys"]), np.uint64)
             ids = np.repeat(batch["doc_id"].to_numpy(np.int64), sizes)
@@ -189,7 +189,7 @@ def _with_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = Hashes()
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingles(hashes.of(words(t)), width).tobytes() for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": sets})
 

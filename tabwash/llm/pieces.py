@@ -27,6 +27,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwash.llm.words import slices
 from tabwash.session import materialize, read_table
 
 SPACE = "▁"  # stands for a space in the model's pieces
@@ -136,7 +137,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces, known = shared.value
         words = dict(known)
-        for batch in (rows.iloc[k : k + 1000] for rows in batches for k in range(0, len(rows), 1000)):
+        for batch in slices(batches):
             out, same, found = [], [], [units(text) for text in batch["text"]]
             if len(words) > len(known) + RARE:
                 words = dict(known)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import xxhash
 
 # The characters between words, for regular expressions in SQL.
@@ -11,6 +14,11 @@ SPACE = r"\x20\x09-\x0D"
 _MIX_A, _MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def slices(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in smaller frames, so that results stay small in memory."""
+    return (batch.iloc[k : k + rows] for batch in batches for k in range(0, len(batch), rows))
+
+
 def words(text: str | None) -> list[bytes]:
     """Lower-cased words as UTF-8 bytes; none for null."""
     return text.encode("utf-8", "surrogatepass").lower().split() if text else []
