@@ -7,8 +7,6 @@ microseconds. Reading uses the declared schema, never inference.
 
 Empty text is written either as an empty field too (``keep_empty_strings=False``,
 so it reads back as NULL) or as ``""`` so that it reads back as empty text.
-Spark's CSV writer turns a carriage return inside a quoted value into a line
-feed, so such values do not round-trip byte for byte.
 """
 
 from __future__ import annotations
