@@ -215,28 +215,27 @@ def _divide(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
              .withColumn("region", F.xxhash64("region", F.least("mine", "other"), F.greatest("mine", "other"))))
     fits = fits.unionByName(tight.select(*fits.columns))
 
-    loose = rest.where("docs <= 0.75 * was")
+    # Members meet their region's pivots in chunks, so that each chunk holds the pivots' sets once.
+    chunks = F.ceil(F.col("docs") / 1000).cast("int")
+    loose = rest.where("docs <= 0.75 * was").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), chunks).cast("int"))
     draw = Window.partitionBy("region").orderBy(F.xxhash64("doc_id", "region"), "doc_id")
-    pivots = (loose.select("region", "doc_id", "shingles").withColumn("k", F.row_number().over(draw)).where(F.col("k") <= PIVOTS)
-              .groupBy("region").agg(F.sort_array(F.collect_list(F.struct("k", "shingles"))).alias("pivots")))
+    pivots = (loose.select("region", "docs", "doc_id", "shingles").withColumn("k", F.row_number().over(draw)).where(F.col("k") <= PIVOTS)
+              .select(F.col("region").alias("of"), "k", F.col("shingles").alias("pivot"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("part")))
     radius = 1 - percent / 100
 
-    def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            near = []
-            for own, drawn in zip(batch["shingles"], batch["pivots"]):
-                own = np.frombuffer(own, np.uint64)
-                away = []
-                for pivot in drawn:
-                    other = np.frombuffer(pivot["shingles"], np.uint64)
-                    both = len(np.intersect1d(own, other, assume_unique=True))
-                    away.append(1 - both / (len(own) + len(other) - both))
-                cells = [k for k, d in enumerate(away) if d < 1 and d <= min(away) + 2 * radius + 1e-9]
-                near.append(cells + [PIVOTS] * (min(away) >= 1 - 2 * radius - 1e-9))
-            yield batch.assign(near=near, was=batch["docs"])[["doc_id", "region", "shingles", "was", "near"]]
-
-    parts = (loose.join(pivots, "region").select("doc_id", "region", "shingles", "docs", "pivots")
-             .mapInPandas(cells, "doc_id long, region long, shingles binary, was long, near array<int>")
+    def cells(rows: pd.DataFrame, drawn: pd.DataFrame) -> pd.DataFrame:
+        near, drawn = [], [(k, np.frombuffer(x, np.uint64)) for k, x in zip(drawn["k"], drawn["pivot"])]
+        for own in rows["shingles"]:
+            own, away = np.frombuffer(own, np.uint64), {}
+            for k, other in drawn:
+                both = len(np.intersect1d(own, other, assume_unique=True))
+                away[k] = 1 - both / (len(own) + len(other) - both)
+            least = min(away.values())
+            near.append([k for k, d in away.items() if d < 1 and d <= least + 2 * radius + 1e-9] + [0] * (least >= 1 - 2 * radius - 1e-9))
+        return rows.assign(near=near, was=rows["docs"])[["doc_id", "region", "shingles", "was", "near"]]
+
+    parts = (loose.select("doc_id", "region", "shingles", "docs", "chunk").groupBy("region", "chunk").cogroup(pivots.groupBy("of", "part"))
+             .applyInPandas(cells, "doc_id long, region long, shingles binary, was long, near array<int>")
              .withColumn("cell", F.explode("near"))
              .select("doc_id", F.xxhash64("region", "cell").alias("region"), "shingles", "was"))
     return fits, parts
