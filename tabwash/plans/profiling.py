@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwash.functions.columns import missing, present_value
+from tabwash.functions.columns import long_form, missing, present_value
 from tabwash.operators import cleaning as C
 from tabwash.operators import profile as P
 from tabwash.operators import sketches as S
@@ -307,4 +307,30 @@ def approx_top_branches(spark: SparkSession, root: str) -> DataFrame:
     return S.heavy_hitters(applications(spark, root), "branch_code", top=20)
 
 
-
+def drift_by_load_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per load month: rows, and mean, median and missing share of income and loan amount."""
+    columns = {"annual_income": "income", "loan_amount": "amount"}
+    df = read_table(spark, root, "applications").select(
+        F.trunc("loaded_at", "month").alias("load_month"), *columns)
+    shares = df.groupBy("load_month").agg(F.count(F.lit(1)).alias("rows"), *[
+        F.avg(missing(df, c).cast("double")).alias(f"{short}_missing_share") for c, short in columns.items()])
+    middle = exact_quantiles(long_form(df, list(columns), keep=["load_month"]), ["load_month", "column_name"], [0.5],
+                             names=["median"], extra={"mean": F.avg})
+    wide = middle.groupBy("load_month").agg(*[
+        F.max(F.when(F.col("column_name") == c, F.col(x))).alias(f"{short}_{x}")
+        for c, short in columns.items() for x in ("mean", "median")])
+    return shares.join(wide, "load_month", "left").select(
+        "load_month", "rows", *[f"{short}_{x}" for short in columns.values() for x in ("mean", "median", "missing_share")])
+
+
+DRIFT_BY_LOAD_MONTH_SQL = """
+WITH a AS (SELECT CAST(date_trunc('month', loaded_at) AS DATE) AS load_month,
+                  CASE WHEN NOT isnan(annual_income) THEN annual_income END AS income,
+                  CASE WHEN NOT isnan(loan_amount) THEN loan_amount END AS amount FROM applications)
+SELECT load_month, count(*) AS rows,
+       avg(income) AS income_mean, quantile_cont(income, 0.5) AS income_median,
+       1 - count(income) / count(*) AS income_missing_share,
+       avg(amount) AS amount_mean, quantile_cont(amount, 0.5) AS amount_median,
+       1 - count(amount) / count(*) AS amount_missing_share
+FROM a GROUP BY load_month
+"""

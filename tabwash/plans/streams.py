@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwash.functions.columns import nan_to_null
 from tabwash.plans.cleaning import DROP_DUPLICATES_SQL
 from tabwash.plans.questions import CHAT_HISTORY_QUESTIONS_SQL
-from tabwash.session import run_dir, table_path
+from tabwash.session import read_table, run_dir, table_path
 from tabwash.streaming import applications as A
 from tabwash.streaming import questions as Q
 from tabwash.streaming import uploads as S
@@ -63,10 +63,12 @@ SELECT DISTINCT ON (application_id) * FROM applications ORDER BY application_id,
 def upsert_applications_latest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge all loads into a table keyed by application id holding each latest version.
 
-    The merge runs through the same snapshot writer as the stream, so merging
-    the same input again changes nothing.
+    Run again with the same ``out`` after the loads have grown, it merges what
+    is new; merging the same input again changes nothing.
     """
-    return stream_upsert_applications(spark, root, out)
+    target = f"{out or run_dir(spark, 'upsert_applications_latest')}/latest"
+    A.merge_latest(read_table(spark, root, "applications"), target, "application_id", "loaded_at")
+    return spark.read.parquet(A.current_version(spark, target))
 
 
 UPSERT_APPLICATIONS_LATEST_SQL = STREAM_UPSERT_APPLICATIONS_SQL

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from tabwash.functions.parsing import (
     BOOLEAN_TOKENS, is_float_text, is_int_text, parse_float, parse_int, parse_iso_date, trimmed,
 )
-from tabwash.functions.columns import qcol
-from tabwash.session import read_table, run_dir
+from tabwash.functions.columns import long_form, numeric_columns, qcol
+from tabwash.operators.convert import guess_dates
+from tabwash.operators.stats import iqr_fences
+from tabwash.session import materialize, read_table, run_dir
 from tabwash.sources import uploads as U
 from tabwash.sources import workbooks as W
+from tabwash.sources.csv_files import write_csv_table
 
 CELL_COLUMNS = ["file_id", "row_no", "column_no", "column_name", "value"]
 
@@ -51,14 +54,13 @@ def ingest_workbooks(spark: SparkSession, root: str, out: str | None = None) ->
     return _write(W.workbook_cells(decoded), f"{out}/cells")
 
 
-def header_report(parsed: DataFrame, column_map: DataFrame) -> DataFrame:
-    """Per readable file and header position: canonical name and type, and validity.
+def header_report(heads: DataFrame, column_map: DataFrame) -> DataFrame:
+    """Per file and header position of ``heads`` (``file_id, column_no, source_name``): canonical name and type, and validity.
 
     A header is invalid when no spelling matches it exactly, or when another
     position of the same file maps to the same canonical name. The spelling
     table is a fixed dictionary, so it is broadcast.
     """
-    heads = U.headers(parsed)
     spell = F.broadcast(column_map.select("source_name", "target_name", "target_type"))
     mapped = heads.join(spell, "source_name", "left")
     per_target = (mapped.where(F.col("target_name").isNotNull())
@@ -71,7 +73,7 @@ def header_report(parsed: DataFrame, column_map: DataFrame) -> DataFrame:
 def map_upload_headers(spark: SparkSession, root: str) -> DataFrame:
     """Validate every readable upload's header against the known spellings."""
     parsed = U.parse_uploads(upload_files(spark, root))
-    return header_report(parsed, read_table(spark, root, "column_map"))
+    return header_report(materialize(U.headers(parsed)), read_table(spark, root, "column_map"))
 
 
 def infer_cell_types(cells: DataFrame) -> DataFrame:
@@ -125,7 +127,7 @@ def quality_scorecard(parsed: DataFrame, files: DataFrame) -> DataFrame:
 def upload_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Quality line per uploaded CSV file."""
     files = upload_files(spark, root)
-    return quality_scorecard(U.parse_uploads(files), files)
+    return quality_scorecard(materialize(U.parse_uploads(files)), files)
 
 
 def first_uploads(files: DataFrame) -> DataFrame:
@@ -156,7 +158,7 @@ FROM upload_files u JOIN g ON u.content = g.content
 """
 
 
-def canonical_records(parsed: DataFrame, column_map: DataFrame) -> tuple[DataFrame, DataFrame]:
+def canonical_records(heads: DataFrame, cells: DataFrame, column_map: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed records of files whose headers are all valid, and the rejected files.
 
     Returns ``(records, rejected)``. Records have one column per canonical name
@@ -170,11 +172,11 @@ def canonical_records(parsed: DataFrame, column_map: DataFrame) -> tuple[DataFra
                column_map.select("target_name", "target_type", F.monotonically_increasing_id().alias("_o"))
                .groupBy("target_name", "target_type").agg(F.min("_o").alias("_o"))
                .orderBy("_o").collect()]
-    report = header_report(parsed, column_map)
+    report = header_report(heads, column_map)
     bad = report.groupBy("file_id").agg(F.count_if(~F.col("valid")).alias("_bad")).where(F.col("_bad") > 0)
     rejected = bad.select("file_id", F.concat(F.lit("invalid headers: "), F.col("_bad").cast("string"))
                           .alias("reason"))
-    cells = U.cells(parsed).join(bad.select("file_id"), "file_id", "left_anti")
+    cells = cells.join(bad.select("file_id"), "file_id", "left_anti")
     named = cells.join(report.select("file_id", "column_no", "target_name"), ["file_id", "column_no"])
     wide = (named.groupBy("file_id", "row_no")
             .pivot("target_name", [t for t, _ in targets])
@@ -202,7 +204,7 @@ def load_uploads_canonical(spark: SparkSession, root: str, out: str | None = Non
     """
     out = out or run_dir(spark, "load_uploads_canonical")
     parsed = _write(U.parse_uploads(upload_files(spark, root)), f"{out}/_parsed")
-    records, rejected = canonical_records(parsed, read_table(spark, root, "column_map"))
+    records, rejected = canonical_records(U.headers(parsed), U.cells(parsed), read_table(spark, root, "column_map"))
     _write(U.quarantine(parsed).unionByName(rejected), f"{out}/quarantine")
     return _write(records, f"{out}/records")
 
@@ -213,8 +215,7 @@ def missing_share_by_upload(spark: SparkSession, root: str) -> DataFrame:
     Shows which uploads bring the gaps: a column the file lacks counts as
     fully missing, as do values the conversion could not read.
     """
-    parsed = U.parse_uploads(upload_files(spark, root))
-    records, _ = canonical_records(parsed, read_table(spark, root, "column_map"))
+    records = load_uploads_canonical(spark, root)
     columns = [c for c in records.columns if c not in ("file_id", "row_no")]
     cells = records.select("file_id", F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), qcol(c).isNull().alias("_missing"))
@@ -222,3 +223,89 @@ def missing_share_by_upload(spark: SparkSession, root: str) -> DataFrame:
     return cells.groupBy("file_id", "column_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.col("_missing").cast("double")).alias("missing_share"))
+
+
+def load_workbooks_canonical(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decode workbooks, map headers, convert values and write one typed record table.
+
+    A record is a sheet row with any cell. Corrupt workbooks and those with
+    invalid headers are written to a quarantine table with the reason.
+    """
+    out = out or run_dir(spark, "load_workbooks_canonical")
+    decoded = _write(W.decode_workbooks(read_table(spark, root, "workbooks")), f"{out}/_decoded")
+    records, rejected = canonical_records(W.workbook_headers(decoded), W.text_cells(decoded),
+                                          read_table(spark, root, "column_map"))
+    _write(W.workbook_quarantine(decoded).unionByName(rejected), f"{out}/quarantine")
+    return _write(records, f"{out}/records")
+
+
+def outliers_by_upload(spark: SparkSession, root: str) -> DataFrame:
+    """Per loaded upload and numeric column: values outside the upload's own IQR fences, and
+    outside those of all uploads together, which shows files that are extreme as a whole."""
+    records = load_uploads_canonical(spark, root)
+    columns = [c for c in numeric_columns(records) if c not in ("file_id", "row_no")]
+    values = records.select("file_id", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])))
+    overall = iqr_fences(records, columns).select(
+        "column_name", F.col("lower").alias("_low"), F.col("upper").alias("_high"))
+    # An upload was parsed in one task, so its quartiles fit in one too.
+    q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.75)))
+    own = values.groupBy("file_id", "column_name").agg(q.alias("_q")).select(
+        "file_id", "column_name", (F.col("_q")[0] - 1.5 * (F.col("_q")[1] - F.col("_q")[0])).alias("lower"),
+        (F.col("_q")[1] + 1.5 * (F.col("_q")[1] - F.col("_q")[0])).alias("upper"))
+    v = F.col("value")
+    return (values.join(own, ["file_id", "column_name"]).join(F.broadcast(overall), "column_name", "left")
+            .groupBy("file_id", "column_name").agg(
+                F.count("value").alias("present"), F.first("lower").alias("lower"), F.first("upper").alias("upper"),
+                F.count_if((v < F.col("lower")) | (v > F.col("upper"))).alias("outliers"),
+                F.count_if((v < F.col("_low")) | (v > F.col("_high"))).alias("outliers_overall")))
+
+
+def clean_records(records: DataFrame, upload: list[str], columns: list[str]) -> DataFrame:
+    """Clean each upload on its own: drop repeated records, then fill and clip ``columns``.
+
+    Of records equal in all but ``row_no`` the first stays. Gaps take the
+    median of the upload's remaining values, then values are clipped to the
+    IQR fences of the filled column; a column without values stays empty.
+    """
+    rest = [c for c in records.columns if c != "row_no"]
+    kept = materialize(records.groupBy(*rest).agg(F.min("row_no").alias("row_no")))
+    medians = kept.groupBy(*upload).agg(*[F.percentile(c, F.lit(0.5)).alias(f"_m_{c}") for c in columns])
+    filled = kept.join(medians, upload).withColumns({c: F.coalesce(c, f"_m_{c}") for c in columns})
+    quarters = F.array(F.lit(0.25), F.lit(0.75))
+    fences = filled.groupBy(*upload).agg(*[F.percentile(c, quarters).alias(f"_q_{c}") for c in columns])
+
+    def clipped(c: str) -> F.Column:
+        low, high = F.col(f"_q_{c}")[0], F.col(f"_q_{c}")[1]
+        reach = 1.5 * (high - low)
+        return F.when(F.col(c).isNotNull(), F.least(F.greatest(F.col(c), low - reach), high + reach))
+
+    return filled.join(fences, upload).withColumns({c: clipped(c) for c in columns}).select(*records.columns)
+
+
+def clean_each_upload(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load every CSV and Excel upload, clean each on its own, and write one cleaned CSV per upload.
+
+    The files lie in ``cleaned/source=<csv or xlsx>/file_id=<id>`` under
+    ``out``; the loads beside them hold the quarantined uploads with reasons.
+    """
+    out = out or run_dir(spark, "clean_each_upload")
+    loaded = [load(spark, root, f"{out}/{source}").select(F.lit(source).alias("source"), "*")
+              for source, load in (("csv", load_uploads_canonical), ("xlsx", load_workbooks_canonical))]
+    upload = ["source", "file_id"]
+    cleaned = materialize(clean_records(loaded[0].unionByName(loaded[1]), upload, ["annual_income", "loan_amount"]))
+    by_upload = cleaned.repartition(*upload).sortWithinPartitions(*upload, "row_no")
+    write_csv_table(by_upload, f"{out}/cleaned", keep_empty_strings=True, partition_by=upload)
+    return cleaned
+
+
+def convert_upload_dates(spark: SparkSession, root: str, errors: str = "coerce") -> DataFrame:
+    """Convert the date columns of every upload in the format that each column's first value has.
+
+    Values in another format become NULL, or fail the job with ``errors='raise'``.
+    """
+    parsed = materialize(U.parse_uploads(upload_files(spark, root)))
+    dates = header_report(U.headers(parsed), read_table(spark, root, "column_map")).where("target_type = 'datetime'")
+    cells = U.cells(parsed).join(dates.select("file_id", "column_no"), ["file_id", "column_no"])
+    return guess_dates(cells, ["file_id", "column_no"], "row_no", errors).select(
+        "file_id", "row_no", "column_no", "value", "converted")

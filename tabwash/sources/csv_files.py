@@ -11,6 +11,8 @@ so it reads back as NULL) or as ``""`` so that it reads back as empty text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,9 +36,9 @@ _NULL_MARK = "\u0000"
 
 
 def write_csv_table(df: DataFrame, path: str, keep_empty_strings: bool = False,
-                    mode: str = "errorifexists") -> None:
-    """Write ``df`` as a folder of CSV files with a header row."""
-    (nan_to_null(df).write.mode(mode)
+                    mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as a folder of CSV files with a header row, one folder per value of ``partition_by``."""
+    (nan_to_null(df).write.mode(mode).partitionBy(*partition_by)
      .options(**_COMMON)
      .option("nullValue", "")
      .option("emptyValue", '""' if keep_empty_strings else "")

@@ -21,10 +21,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwash.functions.parsing import missing_token
 from tabwash.sources.uploads import arrow_ready, header_names
 
 CELL_SCHEMA = (
-    "file_id bigint, kind string, row_no int, column_name string, text_value string, "
+    "file_id bigint, kind string, row_no int, column_no int, column_name string, text_value string, "
     "number_value double, bool_value boolean, date_value timestamp_ntz, reason string"
 )
 _COLUMNS = [c.split()[0] for c in CELL_SCHEMA.split(", ")]
@@ -145,13 +146,16 @@ def _decode_file(file_id: int, data: bytes) -> pd.DataFrame:
     frame = pd.DataFrame({
         "file_id": file_id, "kind": [k for _, _, k, _ in rows],
         "row_no": [r - 1 for r, _, _, _ in rows],
+        "column_no": [c + 1 for _, c, _, _ in rows],
         "column_name": [names[c] for _, c, _, _ in rows],
         "text_value": [v if k == "string" else None for _, _, k, v in rows],
         "number_value": [v if k == "number" else None for _, _, k, v in rows],
         "bool_value": [v if k == "boolean" else None for _, _, k, v in rows],
         "date_value": [v if k == "date" else None for _, _, k, v in rows],
     })
-    return frame
+    header = pd.DataFrame({"file_id": file_id, "kind": "header", "column_no": range(1, width + 1),
+                           "column_name": names, "text_value": raw})
+    return pd.concat([header.astype(object), frame.astype(object)], ignore_index=True)
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,16 +166,43 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode ``(file_id, content)`` workbooks into cells and quarantine lines (``kind='error'``)."""
+    """Decode ``(file_id, content)`` workbooks into headers, cells and quarantine lines.
+
+    ``kind`` is ``header`` (the raw header text of a position), ``error`` (a
+    workbook that cannot be opened) or the type of a cell.
+    """
     return files.select("file_id", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
 
 
 def workbook_cells(decoded: DataFrame) -> DataFrame:
-    return (decoded.where(F.col("kind") != "error")
+    return (decoded.where(~F.col("kind").isin("error", "header"))
             .select("file_id", "row_no", "column_name", "kind", "text_value", "number_value",
                     "bool_value", "date_value"))
 
 
+def number_text(v: F.Column) -> F.Column:
+    """A number as a person would type it: whole numbers without a fraction."""
+    return F.when((F.abs(v) < 1e18) & (v == F.floor(v)), v.cast("bigint").cast("string")).otherwise(v.cast("string"))
+
+
+def workbook_headers(decoded: DataFrame) -> DataFrame:
+    """``(file_id, column_no, column_name, source_name)`` for every workbook that could be opened."""
+    return (decoded.where(F.col("kind") == "header")
+            .select("file_id", "column_no", "column_name", F.col("text_value").alias("source_name")))
+
+
+def text_cells(decoded: DataFrame) -> DataFrame:
+    """``(file_id, row_no, column_no, value)``: cells as a CSV export would hold them.
+
+    Missing-value tokens are NULL, whole numbers are digits, dates are
+    ``yyyy-MM-dd`` (their day; a time of day is left out).
+    """
+    return (decoded.where(~F.col("kind").isin("error", "header"))
+            .select("file_id", "row_no", "column_no", F.coalesce(
+                missing_token(F.col("text_value")), number_text(F.col("number_value")),
+                F.col("bool_value").cast("string"), F.date_format("date_value", "yyyy-MM-dd")).alias("value")))
+
+
 def workbook_quarantine(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("kind") == "error").select("file_id", "reason")
 
@@ -184,5 +215,5 @@ def read_workbook_files(spark, paths) -> DataFrame:
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths)
              .select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content"))
-    decoded = decode_workbooks(files)
+    decoded = decode_workbooks(files).where("kind <> 'header'")
     return decoded.join(files.select("file_id", "file_name"), "file_id")

@@ -63,29 +63,38 @@ def current_version(spark: SparkSession, target: str) -> str | None:
     return None if best is None else f"{target.rstrip('/')}/version={best}"
 
 
+def merge_latest(incoming: DataFrame, target: str, key: str, order: str) -> None:
+    """Merge rows into the table ``target``, which holds the row with the greatest ``order`` per ``key``.
+
+    The merged table becomes a new snapshot, ``version=<n>``, so readers never
+    see half a merge: the price of plain Parquet, without a table format that
+    supports MERGE, is that the whole table is written. Rows that bring
+    nothing newer leave the table as it is.
+    """
+    spark = incoming.sparkSession
+    previous = current_version(spark, target)
+    latest = latest_per_key(incoming, key, order)
+    number = 0
+    if previous is not None:
+        number = int(previous.rsplit("=", 1)[1]) + 1
+        known = spark.read.parquet(previous).select(*incoming.columns)
+        held = known.select(F.col(key).alias("_key"), F.col(order).alias("_order"))
+        newer = latest.join(held, (F.col(key) == F.col("_key")) & (F.col("_order") >= F.col(order)), "left_anti")
+        if newer.isEmpty():
+            return
+        latest = latest_per_key(known.unionByName(latest), key, order)
+    latest.write.mode("overwrite").parquet(f"{target.rstrip('/')}/version={number}")
+
+
 def upsert_stream(stream: DataFrame, target: str, checkpoint: str, key: str, order: str,
                   available_now: bool = False) -> StreamingQuery:
     """Keep ``target`` holding the row with the greatest ``order`` per ``key``.
 
-    Every micro-batch is reduced to its latest row per key, merged with the
-    newest snapshot and written as snapshot ``version=<batch id>``. A replayed
-    batch rewrites its own snapshot, and because merging keeps the greatest
-    ``order``, a late older version never replaces a newer one. Each batch
-    rewrites the whole table: the price of plain Parquet without a table
-    format that supports MERGE.
+    Every micro-batch is merged with :func:`merge_latest`. A replayed batch
+    brings nothing newer, and a late older version never replaces a newer one.
     """
-    spark = stream.sparkSession
-    columns = stream.columns
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_per_key(batch, key, order)
-        previous = current_version(spark, target)
-        if previous is not None and previous.endswith(f"version={batch_id}"):
-            return
-        if previous is not None:
-            incoming = spark.read.parquet(previous).select(*columns).unionByName(incoming)
-        latest_per_key(incoming, key, order).write.mode("overwrite").parquet(
-            f"{target.rstrip('/')}/version={batch_id}")
+        merge_latest(batch, target, key, order)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)

@@ -149,12 +149,25 @@ def test_chunks_respect_budget_and_cover_text(spark):
     for c in chunks:
         by.setdefault(c.source, []).append(c)
     assert "b" not in by
-    assert all(c.n_tokens <= 512 for c in by["a"]) and len(by["a"]) > 2
+    assert all(c.n_tokens <= 512 for c in chunks) and len(by["a"]) > 2
     seen = set(" ".join(c.text for c in by["a"]).split())
     assert seen == set(words.split())
     first, second = sorted(by["a"], key=lambda c: c.chunk_no)[:2]
     assert set(first.text.split()) & set(second.text.split())
-    assert [c.text for c in by["d"]] == [long_run]
+    assert sum(len(c.text) for c in by["d"]) >= len(long_run) and set("".join(c.text for c in by["d"])) == {"x"}
+
+
+def test_rendered_lines_are_equally_wide_and_blocks_ignore_partitions(spark):
+    rows = [(i, "long " * (i % 7) + "text\nmore", None if i % 3 else float(i)) for i in range(130)]
+    df = spark.createDataFrame(rows, "id long, note string, x double")
+    texts = []
+    for parts in (1, 7):
+        blocks = X.table_to_text(df.repartition(parts), ["id"], 50).orderBy("block_no").collect()
+        assert [b.block_no for b in blocks] == [0, 1, 2]
+        for b in blocks:
+            assert len({len(line) for line in b.text.split("\n")}) == 1
+        texts.append([b.text for b in blocks])
+    assert texts[0] == texts[1] and [t.count("\n") for t in texts[0]] == [50, 50, 30]
 
 
 def test_sketches(spark):
