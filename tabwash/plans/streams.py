@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwash.functions.columns import nan_to_null
+from tabwash.plans import indexing
 from tabwash.plans.cleaning import DROP_DUPLICATES_SQL
 from tabwash.plans.questions import CHAT_HISTORY_QUESTIONS_SQL
-from tabwash.session import read_table, run_dir, table_path
+from tabwash.session import materialize, read_table, run_dir, table_path
+from tabwash.sources import uploads as U
 from tabwash.streaming import applications as A
 from tabwash.streaming import questions as Q
 from tabwash.streaming import uploads as S
@@ -111,3 +113,19 @@ def stream_ingest_uploads(spark: SparkSession, root: str, out: str | None = None
     _run(S.ingest_stream(table_stream(spark, root, "upload_files"), out, f"{out}/_checkpoint",
                          available_now=True))
     return spark.read.parquet(f"{out}/cells").drop("batch")
+
+
+def stream_index_uploads(spark: SparkSession, root: str, out: str | None = None, load_embedder=None) -> DataFrame:
+    """The retrieval index of all uploads, kept current from the upload stream.
+
+    Content that was uploaded before is not embedded again.
+    """
+    out = out or run_dir(spark, "stream_index_uploads")
+
+    def passages(files: DataFrame) -> DataFrame:
+        parsed = materialize(U.parse_uploads(files))
+        return indexing.upload_passages(U.headers(parsed), U.cells(parsed), load_embedder)
+
+    _run(S.index_stream(table_stream(spark, root, "upload_files"), passages, out, f"{out}/_checkpoint",
+                        available_now=True))
+    return spark.read.parquet(f"{out}/index").drop("batch")

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tabwash.operators.convert import guess_dates
-from tabwash.plans import indexing, uploads
+from tabwash.plans import indexing, streams, uploads
 from tabwash.streaming.applications import current_version, merge_latest
 
 T0 = dt.datetime(2024, 1, 1)
@@ -98,3 +98,17 @@ def test_merging_a_grown_table_keeps_the_latest_version(spark, tmp_path):
     assert first[1] == [(1, 2, "b"), (2, 1, "c")]
     assert merge([(1, 1, "a"), (1, 2, "b"), (2, 1, "c")]) == first
     assert merge([(1, 1, "a"), (2, 5, "d"), (3, 1, "e")])[1] == [(1, 2, "b"), (2, 5, "d"), (3, 1, "e")]
+
+
+def test_index_grows_with_new_contents_only(spark, tmp_path):
+    arrivals = [[(2, 2, b"City\nOslo\n"), (1, 1, b"City\nOslo\n")], [(3, 3, b"City\nOslo\n"), (4, 4, b"City\nLima\n")], [(5, 5, b"")]]
+    seen = []
+    for i, files in enumerate(arrivals):
+        rows = [(f, "x.csv", T0 + dt.timedelta(days=d), len(c), c) for f, d, c in files]
+        frame = spark.createDataFrame(rows, "file_id long, file_name string, uploaded_at timestamp_ntz, size_bytes long, content binary")
+        frame.write.mode("append").parquet(f"{tmp_path}/upload_files.parquet")
+        for _ in range(2):  # the second run finds nothing new
+            index = streams.stream_index_uploads(spark, str(tmp_path), f"{tmp_path}/out").orderBy("passage_id").collect()
+        seen.append([(r.passage_id, r.file_id, r.chunk_no, r.text.split()) for r in index])
+    first, second = (0, 1, 0, ["City", "Oslo"]), (1, 4, 0, ["City", "Lima"])
+    assert seen == [[first], [first, second], [first, second]]
