@@ -126,10 +126,10 @@ def test_header_validation_and_canonical_load(spark):
     clash = b"ID,app\n1,2\n"
     unknown = b"ID,Mystery\n1,2\n"
     parsed = U.parse_uploads(files_frame(spark, [ok, clash, unknown]))
-    report = {(r.file_id, r.column_no): r.valid for r in J.header_report(parsed, spell).collect()}
+    report = {(r.file_id, r.column_no): r.valid for r in J.header_report(U.headers(parsed), spell).collect()}
     assert report == {(1, 1): True, (1, 2): True, (1, 3): True, (2, 1): False, (2, 2): False,
                       (3, 1): True, (3, 2): False}
-    records, rejected = J.canonical_records(parsed, spell)
+    records, rejected = J.canonical_records(U.headers(parsed), U.cells(parsed), spell)
     assert sorted(r.file_id for r in rejected.collect()) == [2, 3]
     got = sorted(records.collect())
     assert [(r.application_id, r.annual_income, r.birth_date) for r in got] == [
@@ -169,7 +169,7 @@ def test_missing_share_by_upload_matches_records(spark):
     got = {(r.file_id, r.column_name): (r.rows, r.missing_share)
            for r in J.missing_share_by_upload(spark, root).collect()}
     parsed = U.parse_uploads(spark.read.parquet(f"{root}/upload_files.parquet"))
-    records, _ = J.canonical_records(parsed, spark.read.parquet(f"{root}/column_map.parquet"))
+    records, _ = J.canonical_records(U.headers(parsed), U.cells(parsed), spark.read.parquet(f"{root}/column_map.parquet"))
     frame = records.toPandas()
     for fid, part in frame.groupby("file_id"):
         for col in [c for c in frame.columns if c not in ("file_id", "row_no")]:
