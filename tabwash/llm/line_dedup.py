@@ -1,53 +1,64 @@
 """Removal of passages that an earlier document already holds.
 
-Documents overlap where a run of whole lines with enough words occurs in both.
-Such runs are rare even where single lines are common, so their hashes find
-the overlapping pairs: every document is paired with the first document that
-holds one of its runs. A patience diff aligns the lines of each pair, and the
-common blocks are deleted from the later document.
+A passage is a run of words, wherever it starts or ends in a line. Every
+document is paired with the first document that holds one of its word windows.
+Most windows occur once, so only those around a hash that several documents
+share are compared; that hash is chosen by the window's content alone, so no
+common window is missed. A patience diff aligns the words of each pair, and
+the common blocks are deleted from the later document.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwash.llm.graph import bounded
-from tabwash.llm.words import words
+from tabwash.llm.words import SPACE, Hashes, mix, slices, words
 from tabwash.session import materialize, read_table
 
 # Words in the shortest passage that is deleted.
 LEAST_WORDS = 50
 
+_WORD = re.compile(f"[^{SPACE}]+")
 
-def runs(lines: list[tuple[int, int, int]], least: int) -> dict[int, tuple[int, int]]:
-    """Hash of the shortest run of at least ``least`` words from each line on, with its ends.
 
-    ``lines`` holds (position, hash, words) of the lines with a word.
+def _fold(values: np.ndarray, width: int, join) -> np.ndarray:
+    """``join`` over every run of ``width`` values, by runs of doubling length; the last two overlap."""
+    if len(values) < width:
+        return values[:0]
+    size = 1
+    while 2 * size <= width:
+        values, size = join(values[:-size], values[size:]), 2 * size
+    rest = width - size
+    return join(values[:-rest], values[rest:]) if rest else values
+
+
+def windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` words from each word on."""
+    return _fold(mix(hashes), width, lambda a, b: mix(a * np.uint64(0x9E3779B97F4A7C15) + b))
+
+
+def marks(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each window of ``width`` words, the smallest hash of the windows half as long in it.
+
+    Neighbouring windows mostly have the same mark, and equal windows always do.
     """
-    found, end, total = {}, 0, 0
-    for start in range(len(lines)):
-        while end < len(lines) and total < least:
-            total += lines[end][2]
-            end += 1
-        if total < least:
-            break
-        name = b"".join(line[1].to_bytes(8, "little", signed=True) for line in lines[start:end])
-        found.setdefault(xxhash.xxh3_64_intdigest(name) - (1 << 63), (start, end))
-        total -= lines[start][2]
-    return found
+    half = (width + 1) // 2
+    return _fold(windows(hashes, half), width - half + 1, np.minimum)
 
 
 def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Patience diff: pairs of equal lines, increasing in both texts.
+    """Patience diff: pairs of equal items, increasing in both texts.
 
-    Lines that occur once in both texts are matched in the longest increasing
+    Items that occur once in both texts are matched in the longest increasing
     order; the stretches between them are aligned in the same way.
     """
     pairs, todo = [], [(0, len(a), 0, len(b))]
@@ -77,75 +88,127 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
-def repeated(later: list[tuple[int, int, int]], earlier: list[tuple[int, int, int]], least: int) -> set[int]:
-    """Positions of the later text's lines that lie in blocks common to both."""
-    gone: set[int] = set()
-    known = runs(earlier, least)
-    other = [line[1] for line in earlier]
-    left = later
-    while common := [ends for name, ends in runs(left, least).items() if name in known]:
-        pairs, found, block = align([line[1] for line in left], other), set(), []
-        for pair in [*pairs, (-2, -2)]:
-            if block and pair != (block[-1][0] + 1, block[-1][1] + 1):
-                if sum(left[i][2] for i, _ in block) >= least:
-                    found |= {i for i, _ in block}
-                block = []
-            block.append(pair)
-        if not found:  # in another order, or lines that repeat within a text
-            found = {i for start, end in common for i in range(start, end)}
-        gone |= {left[i][0] for i in found}
-        # A line that stays apart keeps the rest from closing up into new runs.
-        left = [(p, -1 - p, 0) if i in found else (p, h, w) for i, (p, h, w) in enumerate(left)]
+def repeated(later: np.ndarray, earlier: np.ndarray, least: int) -> np.ndarray:
+    """Which words of the later text lie in blocks of ``least`` words or more common to both."""
+    gone = np.zeros(len(later), bool)
+    block: list[tuple[int, int]] = []
+    for pair in [*align(later.tolist(), earlier.tolist()), (-2, -2)]:
+        if block and pair != (block[-1][0] + 1, block[-1][1] + 1):
+            if len(block) >= least:
+                gone[block[0][0] : block[-1][0] + 1] = True
+            block = []
+        block.append(pair)
+    # Blocks in another order, or that repeat within a text, are not in the alignment.
+    for start in np.flatnonzero(np.isin(windows(later, least), windows(earlier, least))):
+        gone[start : start + least] = True
     return gone
 
 
+def spans(gone: np.ndarray) -> list[dict[str, int]]:
+    """First word of each run of deleted words, and the word after it."""
+    ends = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
+    return [{"start": int(a), "stop": int(b)} for a, b in zip(ends[::2], ends[1::2])]
+
+
+def cut(text: str, deleted: list[tuple[int, int]]) -> tuple[str, int]:
+    """``text`` without the words in the spans ``deleted``, and how many lines lost words.
+
+    Lines of which nothing is left go too; all others keep their white space.
+    """
+    gone = np.zeros(len(_WORD.findall(text)) + 1, bool)
+    for start, stop in deleted:
+        gone[start : min(stop, len(gone) - 1)] = True
+    left, lines, at = [], 0, 0
+    for line in text.split("\n"):
+        found = list(_WORD.finditer(line))
+        out = gone[at : at + len(found)]
+        if not found:
+            if not (at and gone[at - 1] and gone[at]):  # not an empty line within a passage
+                left.append(line)
+        elif not out.any():
+            left.append(line)
+        else:
+            lines += 1
+            if not out.all():
+                ends = [m.start() for m in found[1:]] + [len(line)]
+                rest = line[: found[0].start()] + "".join(line[m.start() : end] for m, end, x in zip(found, ends, out) if not x)
+                left.append(rest.rstrip(" \t\r\v\f") if out[-1] else rest)
+        at += len(found)
+    return "\n".join(left), lines
+
+
 def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` without the passages that a document with a smaller id holds too.
 
-    A passage is a block of whole lines with at least ``least_words`` words,
-    equal but for the case of A-Z and white space within lines. Returns every
-    row and column of ``docs`` with the lines deleted from ``text``, and adds
-    ``lines_deleted``. A document that repeats others entirely keeps an empty
+    A passage is a run of at least ``least_words`` words, equal but for the
+    case of A-Z, white space and line breaks; it may start and end within a
+    line. Returns every row and column of ``docs`` with the passages deleted
+    from ``text``, and adds ``lines_deleted``, the count of lines deleted
+    wholly or in part. A document that repeats others entirely keeps an empty
     text. Rows whose text or id is null stay as they are; rows that repeat an
     id count as one document's versions and are not compared with each other.
     """
-    line = "array<struct<at:int,line:long,words:int>>"
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for i, version, text in batch.itertuples(index=False):
-                lines = []
-                for k, part in enumerate(text.split("\n")):
-                    if tokens := words(part):
-                        lines.append((k, xxhash.xxh3_64_intdigest(b" ".join(tokens)) - (1 << 63), len(tokens)))
-                if found := runs(lines, least_words):
-                    out.append((i, version, [{"at": a, "line": h, "words": w} for a, h, w in lines], list(found)))
-            yield pd.DataFrame(out, columns=["id", "version", "lines", "runs"])
-
-    version = F.xxhash64("text")
-    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").alias("id"), version.alias("version"), "text")
-    read_lines = materialize(texts.mapInPandas(read, f"id long, version long, lines {line}, runs array<long>").dropDuplicates(["id", "version"]))
-    exploded = read_lines.select("id", "version", F.explode("runs").alias("run"))
-    first = exploded.groupBy("run").agg(F.min(F.struct("id", "version")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = exploded.join(first, "run").where("first.id < id").select("id", "version", F.col("first.id").alias("id0"), F.col("first.version").alias("version0")).distinct()
+    span = "array<struct<start:int,stop:int>>"
+    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"), "text")
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = Hashes()
+        for batch in slices(batches):
+            found = [np.unique(marks(known.of(words(text)), least_words)).view(np.int64) for text in batch["text"]]
+            yield batch[["id", "version"]].assign(marks=found)[[len(x) > 0 for x in found]]
+
+    marked = materialize(texts.mapInPandas(mark, "id long, version long, marks array<long>"))
+    # Of equal texts only the first is compared with others; the rest go whole.
+    firsts = materialize(marked.groupBy("version").agg(F.min("id").alias("id"), F.max("id").alias("last"), F.first("marks").alias("marks")))
+    copied = firsts.where("id < last").select("version", F.col("id").alias("first"))
+    copies = marked.select("id", "version").join(copied, "version").where("id > first").select("id", "version", F.expr(f"array(struct(0 as start, {2**31 - 1} as stop))").alias("gone")).distinct()
+
+    def shared(rows: DataFrame, key: str) -> DataFrame:
+        """Values of ``key`` that several documents hold, with the first of these."""
+        return rows.groupBy(key).agg(F.min("id").alias("id0"), F.max("id").alias("last")).where("id0 < last").select(key, "id0")
+
+    each = firsts.select("id", "version", F.explode("marks").alias("mark"))
+    common = materialize(each.join(shared(each, "mark").select("mark"), "mark").groupBy("id", "version").agg(F.collect_list("mark").alias("marks")))
+
+    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = Hashes()
+        for batch in slices(batches):
+            found = []
+            for text, own in zip(batch["text"], batch["marks"]):
+                hashes = known.of(words(text))
+                at = np.isin(marks(hashes, least_words), np.asarray(own, np.int64).view(np.uint64))
+                found.append(np.unique(windows(hashes, least_words)[at]).view(np.int64))
+            yield batch[["id", "version"]].assign(windows=found)
+
+    looked = materialize(texts.join(bounded(common, "size(marks) + 2"), ["id", "version"]).select("id", "version", "text", "marks")
+                         .mapInPandas(look, "id long, version long, windows array<long>"))
+    each = looked.select("id", "version", F.explode("windows").alias("window"))
+    pairs = materialize(each.join(shared(each, "window"), "window").where("id0 < id").select("id", "version", "id0").distinct())
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = lambda cell: [(r["at"], r["line"], r["words"]) for r in cell]
-        for batch in batches:
-            gone = [sorted(repeated(rows(a), rows(b), least_words)) for a, b in zip(batch["lines"], batch["lines0"])]
+        known = Hashes()
+        for batch in slices(batches):
+            gone = [spans(repeated(known.of(words(a)), known.of(words(b)), least_words)) for a, b in zip(batch["text"], batch["text0"])]
             yield batch[["id", "version"]].assign(gone=gone)
 
-    earlier = read_lines.select(F.col("id").alias("id0"), F.col("version").alias("version0"), F.col("lines").alias("lines0"))
-    gone = materialize(pairs.join(read_lines.drop("runs"), ["id", "version"]).join(earlier, ["id0", "version0"])
-                       .select("id", "version", "lines", "lines0").mapInPandas(compare, "id long, version long, gone array<int>")
-                       .groupBy("id", "version").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")))
-    g = bounded(gone, "size(gone) + 2").alias("g")
+    earlier = texts.select(F.col("id").alias("id0"), F.col("text").alias("text0"))
+    later = texts.join(bounded(pairs, "3"), ["id", "version"])
+    compared = later.join(earlier, "id0").select("id", "version", "text", "text0").mapInPandas(compare, f"id long, version long, gone {span}")
+    gone = materialize(compared.union(copies).groupBy("id", "version").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")))
+
+    @F.pandas_udf("text string, lines int")
+    def rest(text: pd.Series, gone: pd.Series) -> pd.DataFrame:
+        found = [(None, 0) if t is None else cut(t, [(x["start"], x["stop"]) for x in g]) for t, g in zip(text, gone)]
+        return pd.DataFrame(found, columns=["text", "lines"])
+
+    g = bounded(gone, "2 * size(gone) + 2").alias("g")
     joined = docs.alias("d").join(g, (F.col("d.doc_id") == F.col("g.id")) & (F.xxhash64("d.text") == F.col("g.version")), "left")
-    left = F.array_join(F.filter(F.split("d.text", "\n", -1), lambda x, k: ~F.array_contains("g.gone", k)), "\n")
-    text = F.when(F.col("g.gone").isNull(), F.col("d.text")).otherwise(left).alias("text")
-    kept = [text if c == "text" else F.col(f"d.`{c}`") for c in docs.columns if c != "lines_deleted"]
-    return joined.select(*kept, F.coalesce(F.size("g.gone"), F.lit(0)).alias("lines_deleted"))
+    changed = F.col("g.gone").isNotNull()
+    kept = [F.col(f"d.`{c}`") for c in docs.columns if c != "lines_deleted"]
+    out = joined.select(*kept, changed.alias("_changed"), rest(F.when(changed, F.col("d.text")), F.col("g.gone")).alias("_rest"))
+    text = F.when(F.col("_changed"), F.col("_rest.text")).otherwise(F.col("text")).alias("text")
+    return out.select(*[text if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "lines_deleted"],
+                      F.when(F.col("_changed"), F.col("_rest.lines")).otherwise(0).alias("lines_deleted"))
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:

@@ -46,5 +46,38 @@ def test_blocks_go_from_the_later_document(spark):
     assert got[5] == f"\n{own[6]}" and got[6] == ""
 
 
+def test_passages_within_lines(spark):
+    p, q = line(1, 50), line(2, 70)
+    own = [line(k, 30) for k in range(10, 20)]
+    rows = {
+        1: f"{own[0]} {p} {own[1]}\n{q}",
+        2: f"{own[2]}\n  {own[3]} {p} {own[4]}\n{own[5]}",
+        3: f"{own[6]} {q[:203]}\n\n{q[204:]} {own[7]}",  # broken elsewhere
+        4: f"{own[8]} {p.split(' ', 1)[1]} {own[9]}",  # one word short
+    }
+    out = drop_repeated_passages(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()
+    got = {r.doc_id: (r.text, r.lines_deleted) for r in out}
+    assert got[1] == (rows[1], 0) and got[4] == (rows[4], 0)
+    assert got[2] == (f"{own[2]}\n  {own[3]} {own[4]}\n{own[5]}", 1)
+    assert got[3] == (f"{own[6]}\n{own[7]}", 2)
+
+
+def test_no_common_window_is_missed(spark):
+    r = random.Random(3)
+    source = [line(k, 1) for k in range(400)]
+    texts = []
+    for k in range(60):
+        start, n = r.randrange(340), r.randrange(8, 30)
+        texts.append([*line(1000 + k, 5).split(), *source[start : start + n], *line(2000 + k, 5).split()])
+    held, expected = set(), {}
+    for k, text in enumerate(texts):
+        runs = [tuple(text[i : i + 12]) for i in range(len(text) - 11)]
+        gone = {i + j for i, run in enumerate(runs) if run in held for j in range(12)}
+        expected[k] = " ".join(w for i, w in enumerate(text) if i not in gone)
+        held |= set(runs)
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    assert {x.doc_id: x.text for x in drop_repeated_passages(docs, 12).collect()} == expected
+
+
 def test_empty_table(spark):
     assert drop_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
