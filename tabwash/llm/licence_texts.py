@@ -1,9 +1,13 @@
-"""Short licences and licence notices in common use, by SPDX identifier.
+"""Licences and licence notices in common use, by SPDX identifier.
 
-Copyright lines are left out, as the scan ignores them. Longer licences can be
+Copyright lines are left out, as the scan ignores them. Long licences are in
+the folder ``full_licences``, one file each, named by identifier. Others can be
 added through the scan's ``known`` table.
 """
 
+import re
+from importlib.resources import files
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
@@ -24,6 +28,21 @@ _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software
 
 _ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+# Lines to be filled in with whose copyright it is; the scan ignores them once they are.
+_BLANK_COPYRIGHT = re.compile(r"(?im)^ *copyright (?:\(c\) *)?[\[<{]y.*$")
+
+
+def full_licences() -> list[tuple[str, str]]:
+    """Long licences as published, with their copyright lines filled in, and without what follows the terms."""
+    found = []
+    for file in sorted(files(__package__).joinpath("full_licences").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        found += [(name, t) for t in dict.fromkeys([text, _BLANK_COPYRIGHT.sub("", text), terms + end, terms])]
+    return found
+
+
 # (SPDX identifier, text): whole licences first, then notices that name a licence.
 TEXTS = [
     ("MIT", _MIT),
@@ -51,4 +70,5 @@ Unless required by applicable law or agreed to in writing, software distributed
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
+    *full_licences(),
 ]

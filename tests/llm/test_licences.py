@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from tabwash.llm.licence_texts import TEXTS
 from tabwash.llm.licences import find_licences, known_licences
 
@@ -25,6 +27,16 @@ def test_every_known_text_finds_itself(spark):
     assert got == {(i, name) for i, (name, _) in enumerate(TEXTS)}
 
 
+def test_long_licences_are_whole_texts(spark):
+    folder = files("tabwash.llm").joinpath("full_licences")
+    texts = {name: folder.joinpath(f"{name}.txt").read_text() for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0")}
+    rows = [(name, t) for name, text in texts.items() for t in (text, " ".join(text.upper().split(" ")), text.split("END OF TERMS AND CONDITIONS")[0])]
+    rows.append(("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2019 A. Person")))
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    got = {(r.doc_id, r.licence) for r in find_licences(docs, known_licences(spark)).collect() if r.scope == "text"}
+    assert got == {(i, name) for i, (name, _) in enumerate(rows)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "Released under the MIT License.")], "doc_id long, text string")
     assert find_licences(docs.limit(0), known_licences(spark)).count() == 0
