@@ -18,7 +18,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwash.llm.words import slices
@@ -119,7 +119,9 @@ def _places(words: DataFrame, prefixes: dict[int, int], suffixes: dict[int, int]
 
 def _near(places: DataFrame) -> DataFrame:
     """``rank``, ``n_near`` and ``best`` (least rank of a near word) of every word that has one."""
-    groups = places.groupBy("before", "behind").agg(F.sort_array(F.collect_list("member")).alias("members")).where("size(members) > 1")
+    # Most pairs of nodes hold one word. They go before any list is built.
+    several = places.withColumn("n", F.count("*").over(Window.partitionBy("before", "behind"))).where("n > 1")
+    groups = several.groupBy("before", "behind").agg(F.sort_array(F.collect_list("member")).alias("members"))
     # A word meets those with another letter in its place, and the one without that letter.
     meets = "y <> x and if(x % 4 = 2 or y % 4 = 2, x % 4 + y % 4 = 3, true)"
     met = groups.select("members", F.explode("members").alias("x")).select("x", F.expr(f"filter(members, y -> {meets})").alias("near")).where("size(near) > 0")
