@@ -4,15 +4,14 @@ A passage is a run of words, wherever it starts or ends in a line. Every
 document is paired with the first document that holds one of its word windows.
 Most windows occur once, so only those around a hash that several documents
 share are compared; that hash is chosen by the window's content alone, so no
-common window is missed. A patience diff aligns the words of each pair, and
-the common blocks are deleted from the later document.
+common window is missed. A patience diff aligns the places of each pair's common
+windows, and the common blocks are deleted from the later document.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwash.llm.graph import bounded
-from tabwash.llm.words import SPACE, Hashes, mix, slices, words
+from tabwash.llm.words import SPACE, Hashes, joined_hashes, mix, slices, words
 from tabwash.session import materialize, read_table
 
 # Words in the shortest passage that is deleted.
@@ -55,59 +54,34 @@ def marks(hashes: np.ndarray, width: int) -> np.ndarray:
     return _fold(windows(hashes, half), width - half + 1, np.minimum)
 
 
-def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Patience diff: pairs of equal items, increasing in both texts.
-
-    Items that occur once in both texts are matched in the longest increasing
-    order; the stretches between them are aligned in the same way.
+def in_order(starts: np.ndarray) -> np.ndarray:
+    """Which blocks stand in the same order in both texts: the longest increasing choice of ``starts``, by patience sorting."""
+    if (starts[1:] > starts[:-1]).all():
+        return np.ones(len(starts), bool)
+    ends, tops, back = [], [], []
+    for k, start in enumerate(starts.tolist()):
+        pile = bisect_left(ends, start)
+        back.append(tops[pile - 1] if pile else -1)
+        ends[pile : pile + 1], tops[pile : pile + 1] = [start], [k]
+    kept, k = np.zeros(len(starts), bool), tops[-1]
+    while k >= 0:
+        kept[k], k = True, back[k]
+    return kept
+
+
+def align(places: np.ndarray, width: int) -> list[dict]:
+    """Common blocks of two texts, from the places of their common windows of ``width`` words.
+
+    ``places`` are sorted numbers: the place in the later text, times 2**32, plus
+    that in the earlier one. Windows that follow each other in both texts
+    make a block. The longest run of blocks in the same order is the diff's
+    alignment; the others are marked as moved.
     """
-    pairs, todo = [], [(0, len(a), 0, len(b))]
-    while todo:
-        i, m, j, n = todo.pop()
-        while i < m and j < n and a[i] == b[j]:
-            pairs.append((i, j))
-            i, j = i + 1, j + 1
-        while i < m and j < n and a[m - 1] == b[n - 1]:
-            m, n = m - 1, n - 1
-            pairs.append((m, n))
-        in_a, in_b = Counter(a[i:m]), Counter(b[j:n])
-        place = {x: k for k, x in enumerate(b[j:n], j) if in_b[x] == 1}
-        ends, tops, back = [], [], {}
-        for k in range(i, m):
-            if in_a[a[k]] == 1 and a[k] in place:
-                at = bisect_left(ends, place[a[k]])
-                back[k] = tops[at - 1] if at else None
-                ends[at:at + 1], tops[at:at + 1] = [place[a[k]]], [k]
-        k, after = (tops[-1] if tops else None), (m, n)
-        while k is not None:
-            todo.append((k + 1, after[0], place[a[k]] + 1, after[1]))
-            pairs.append((k, place[a[k]]))
-            after, k = (k, place[a[k]]), back[k]
-        if tops:
-            todo.append((i, after[0], j, after[1]))
-    return sorted(pairs)
-
-
-def repeated(later: np.ndarray, earlier: np.ndarray, least: int) -> np.ndarray:
-    """Which words of the later text lie in blocks of ``least`` words or more common to both."""
-    gone = np.zeros(len(later), bool)
-    block: list[tuple[int, int]] = []
-    for pair in [*align(later.tolist(), earlier.tolist()), (-2, -2)]:
-        if block and pair != (block[-1][0] + 1, block[-1][1] + 1):
-            if len(block) >= least:
-                gone[block[0][0] : block[-1][0] + 1] = True
-            block = []
-        block.append(pair)
-    # Blocks in another order, or that repeat within a text, are not in the alignment.
-    for start in np.flatnonzero(np.isin(windows(later, least), windows(earlier, least))):
-        gone[start : start + least] = True
-    return gone
-
-
-def spans(gone: np.ndarray) -> list[dict[str, int]]:
-    """First word of each run of deleted words, and the word after it."""
-    ends = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
-    return [{"start": int(a), "stop": int(b)} for a, b in zip(ends[::2], ends[1::2])]
+    later, earlier = places >> 32, places & 0xFFFFFFFF
+    new = np.flatnonzero(np.concatenate([[True], np.diff(places) != 2**32 + 1]))
+    last = np.append(new[1:], len(places)) - 1
+    columns = later[new], later[last] + width, earlier[new], ~in_order(earlier[new])
+    return [dict(zip(("start", "stop", "earlier_start", "moved"), row)) for row in zip(*(c.tolist() for c in columns))]
 
 
 def cut(text: str, deleted: list[tuple[int, int]]) -> tuple[str, int]:
@@ -137,64 +111,78 @@ def cut(text: str, deleted: list[tuple[int, int]]) -> tuple[str, int]:
     return "\n".join(left), lines
 
 
-def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` without the passages that a document with a smaller id holds too.
+def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """Passages of at least ``least_words`` words that a document with a smaller id holds too.
 
-    A passage is a run of at least ``least_words`` words, equal but for the
-    case of A-Z, white space and line breaks; it may start and end within a
-    line. Returns every row and column of ``docs`` with the passages deleted
-    from ``text``, and adds ``lines_deleted``, the count of lines deleted
-    wholly or in part. A document that repeats others entirely keeps an empty
-    text. Rows whose text or id is null stay as they are; rows that repeat an
-    id count as one document's versions and are not compared with each other.
+    Takes ``doc_id`` and ``text``. Returns ``doc_id``, ``version`` (hash of the text, as ids may
+    repeat), ``earlier`` (the first document that holds the passage), ``start`` and ``stop`` (the
+    first word, from 0, and the one after the last), ``earlier_start``, and ``moved``: whether the
+    passage stands out of the order of the two texts' other common passages.
+    Of a text equal to an earlier one, the passage is everything: it stops at 2**31 - 1. Spans may
+    overlap. Rows whose text or id is null take no part, and rows of one id are not compared.
     """
-    span = "array<struct<start:int,stop:int>>"
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"), "text")
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Hashes()
         for batch in slices(batches):
-            found = [np.unique(marks(known.of(words(text)), least_words)).view(np.int64) for text in batch["text"]]
-            yield batch[["id", "version"]].assign(marks=found)[[len(x) > 0 for x in found]]
+            hashes, breaks = joined_hashes(batch["text"], known)
+            found = marks(hashes, least_words).view(np.int64)
+            # Windows start after the break before a text, and end before its own.
+            starts = np.concatenate([[0], breaks[:-1] + 1])
+            own = [np.unique(found[a : max(a, b - least_words + 1)]) for a, b in zip(starts.tolist(), breaks.tolist())]
+            yield batch[["id", "version"]].assign(marks=own)[[len(x) > 0 for x in own]]
 
     marked = materialize(texts.mapInPandas(mark, "id long, version long, marks array<long>"))
     # Of equal texts only the first is compared with others; the rest go whole.
     firsts = materialize(marked.groupBy("version").agg(F.min("id").alias("id"), F.max("id").alias("last"), F.first("marks").alias("marks")))
-    copied = firsts.where("id < last").select("version", F.col("id").alias("first"))
-    copies = marked.select("id", "version").join(copied, "version").where("id > first").select("id", "version", F.expr(f"array(struct(0 as start, {2**31 - 1} as stop))").alias("gone")).distinct()
-
-    def shared(rows: DataFrame, key: str) -> DataFrame:
-        """Values of ``key`` that several documents hold, with the first of these."""
-        return rows.groupBy(key).agg(F.min("id").alias("id0"), F.max("id").alias("last")).where("id0 < last").select(key, "id0")
+    copied = firsts.where("id < last").select("version", F.col("id").alias("earlier"))
+    copies = marked.select("id", "version").join(copied, "version").where("id > earlier").distinct()
 
     each = firsts.select("id", "version", F.explode("marks").alias("mark"))
-    common = materialize(each.join(shared(each, "mark").select("mark"), "mark").groupBy("id", "version").agg(F.collect_list("mark").alias("marks")))
+    several = each.groupBy("mark").agg(F.min("id").alias("id0"), F.max("id").alias("last")).where("id0 < last").select("mark")
+    common = materialize(each.join(several, "mark").groupBy("id", "version").agg(F.collect_list("mark").alias("marks")))
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Hashes()
-        for batch in slices(batches):
-            found = []
-            for text, own in zip(batch["text"], batch["marks"]):
+        for batch in slices(batches, 200):
+            rows = []
+            for id, version, text, own in batch.itertuples(index=False, name=None):
                 hashes = known.of(words(text))
-                at = np.isin(marks(hashes, least_words), np.asarray(own, np.int64).view(np.uint64))
-                found.append(np.unique(windows(hashes, least_words)[at]).view(np.int64))
-            yield batch[["id", "version"]].assign(windows=found)
+                at = np.flatnonzero(np.isin(marks(hashes, least_words), np.asarray(own, np.int64).view(np.uint64)))
+                rows.append(pd.DataFrame({"id": id, "version": version, "window": windows(hashes, least_words)[at].view(np.int64), "at": at}))
+            yield pd.concat(rows)
 
     looked = materialize(texts.join(bounded(common, "size(marks) + 2"), ["id", "version"]).select("id", "version", "text", "marks")
-                         .mapInPandas(look, "id long, version long, windows array<long>"))
-    each = looked.select("id", "version", F.explode("windows").alias("window"))
-    pairs = materialize(each.join(shared(each, "window"), "window").where("id0 < id").select("id", "version", "id0").distinct())
+                         .mapInPandas(look, "id long, version long, window long, at long"))
+    held = (looked.groupBy("window").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where("first.id < last")
+            .select("window", F.col("first.id").alias("earlier"), F.col("first.at").alias("at0")))
+    # Only places and hashes are shuffled to meet, never texts.
+    met = looked.join(held, "window").where("earlier < id").groupBy("id", "version", "earlier").agg(
+        F.array_sort(F.collect_list(F.expr("shiftleft(at, 32) + at0"))).alias("places"))
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = Hashes()
-        for batch in slices(batches):
-            gone = [spans(repeated(known.of(words(a)), known.of(words(b)), least_words)) for a, b in zip(batch["text"], batch["text0"])]
-            yield batch[["id", "version"]].assign(gone=gone)
+    @F.pandas_udf("array<struct<start:int,stop:int,earlier_start:int,moved:boolean>>")
+    def blocks(places: pd.Series) -> pd.Series:
+        return places.map(lambda p: align(np.asarray(p), least_words))
 
-    earlier = texts.select(F.col("id").alias("id0"), F.col("text").alias("text0"))
-    later = texts.join(bounded(pairs, "3"), ["id", "version"])
-    compared = later.join(earlier, "id0").select("id", "version", "text", "text0").mapInPandas(compare, f"id long, version long, gone {span}")
-    gone = materialize(compared.union(copies).groupBy("id", "version").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")))
+    found = met.select("id", "version", "earlier", F.inline(blocks("places")))
+    whole = copies.select("id", "version", "earlier", F.lit(0), F.lit(2**31 - 1), F.lit(0), F.lit(False))
+    return found.union(whole).withColumnRenamed("id", "doc_id")
+
+
+def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` without the passages that a document with a smaller id holds too.
+
+    A passage is a run of at least ``least_words`` words, equal but for the
+    case of A-Z, white space and line breaks; it may start and end within a
+    line. Returns every row and column of ``docs`` with the passages deleted
+    from ``text``, and adds ``lines_deleted``, the count of lines deleted
+    wholly or in part. A document that repeats others entirely keeps an empty
+    text. Rows whose text or id is null stay as they are; rows that repeat an
+    id count as one document's versions and are not compared with each other.
+    Texts may be of any length.
+    """
+    gone = materialize(repeated_passages(docs, least_words).groupBy(F.col("doc_id").alias("id"), "version").agg(F.collect_set(F.struct("start", "stop")).alias("gone")))
 
     @F.pandas_udf("text string, lines int")
     def rest(text: pd.Series, gone: pd.Series) -> pd.DataFrame:

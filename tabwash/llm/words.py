@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,6 +37,17 @@ class Hashes(dict):
         return np.fromiter(map(self.__getitem__, tokens), np.uint64, len(tokens))
 
 
+# No text holds this byte, so it can stand between texts.
+_BREAK = b"\xff"
+
+
+def joined_hashes(texts: Iterable[str | None], known: Hashes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in one row, with a break after each text, and the places of the breaks."""
+    whole = "".join(f"{text or ''}\n\udcff\n" for text in texts).encode("utf-8", "surrogateescape")
+    hashes = known.of(whole.lower().split())
+    return hashes, np.flatnonzero(hashes == np.uint64(known[_BREAK]))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * _MIX_A

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
-from tabwash.llm.line_dedup import align, drop_repeated_passages
+import numpy as np
+
+from tabwash.llm.line_dedup import drop_repeated_passages, in_order, repeated_passages
 
 
 def line(seed, n):
@@ -12,14 +15,22 @@ def line(seed, n):
     return " ".join("".join(r.choices("abcdefgh", k=5)) for _ in range(n))
 
 
-def test_align_is_a_common_subsequence():
-    assert align([1, 2, 3, 4, 5], [9, 2, 3, 8, 5]) == [(1, 1), (2, 2), (4, 4)]
+def test_longest_order_is_kept():
     r = random.Random(2)
-    for _ in range(200):
-        a, b = ([r.randrange(12) for _ in range(r.randrange(12))] for _ in range(2))
-        pairs = align(a, b)
-        assert all(a[i] == b[j] for i, j in pairs)
-        assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(pairs, pairs[1:]))
+    for _ in range(300):
+        starts = [r.randrange(12) for _ in range(r.randrange(1, 9))]
+        kept = in_order(np.array(starts))
+        chosen = [x for x, k in zip(starts, kept) if k]
+        rising = [c for n in range(len(starts) + 1) for c in combinations(starts, n) if all(a < b for a, b in zip(c, c[1:]))]
+        assert tuple(chosen) in rising and len(chosen) == max(map(len, rising))
+
+
+def test_where_passages_stand(spark):
+    p, q, own = line(1, 60), line(2, 55), [line(k, 30) for k in range(10, 20)]
+    docs = spark.createDataFrame([(1, f"{own[0]} {p} {own[1]} {q}"), (2, f"{q} {own[2]} {p}"), (3, f"{q} {own[2]} {p}")], "doc_id long, text string")
+    found = sorted(tuple(r)[:1] + tuple(r)[2:] for r in repeated_passages(docs).collect())
+    assert [f[:-1] for f in found] == [(2, 1, 0, 55, 120), (2, 1, 85, 145, 30), (3, 2, 0, 2**31 - 1, 0)]
+    assert sorted(f[-1] for f in found) == [False, False, True]
 
 
 def test_blocks_go_from_the_later_document(spark):
