@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwash.llm.graph import bounded
-from tabwash.llm.words import SPACE, Hashes, joined_hashes, mix, slices, words
+from tabwash.llm.words import SPACE, hashed, joined_hashes, mix, slices, words
 from tabwash.session import materialize, read_table
 
 # Words in the shortest passage that is deleted.
@@ -124,9 +124,8 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"), "text")
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = Hashes()
         for batch in slices(batches):
-            hashes, breaks = joined_hashes(batch["text"], known)
+            hashes, breaks = joined_hashes(batch["text"])
             found = marks(hashes, least_words).view(np.int64)
             # Windows start after the break before a text, and end before its own.
             starts = np.concatenate([[0], breaks[:-1] + 1])
@@ -144,11 +143,10 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     common = materialize(each.join(several, "mark").groupBy("id", "version").agg(F.collect_list("mark").alias("marks")))
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = Hashes()
         for batch in slices(batches, 200):
             rows = []
             for id, version, text, own in batch.itertuples(index=False, name=None):
-                hashes = known.of(words(text))
+                hashes = hashed(words(text))
                 at = np.flatnonzero(np.isin(marks(hashes, least_words), np.asarray(own, np.int64).view(np.uint64)))
                 rows.append(pd.DataFrame({"id": id, "version": version, "window": windows(hashes, least_words)[at].view(np.int64), "at": at}))
             yield pd.concat(rows)
