@@ -23,11 +23,11 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwash.llm.words import slices
 from tabwash.session import materialize, read_table
 
 SPACE = "▁"  # stands for a space in the model's pieces
@@ -36,7 +36,14 @@ UNIT = re.compile(" *[^ \n]+| +|\n")
 # A word is frequent if it makes up at least one in so many; so there are at most as many.
 FREQUENT = 300_000
 LONGEST = 32  # characters of a word in the lattice
-RARE = 250_000  # other words whose ids a task keeps
+RARE = 80_000  # other words whose ids a task keeps
+COUNTED = 100_000  # words that a task counts before it passes them on
+ROWS = 500  # texts turned into words at once
+
+
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in smaller ones, which share their memory."""
+    return (batch.slice(k, ROWS) for batch in batches for k in range(0, len(batch), ROWS))
 
 
 def units(text: str) -> list[str]:
@@ -88,16 +95,16 @@ class Pieces:
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` and ``n`` of the units of all texts that are short enough for the lattice."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
-        for batch in chain(batches, [None]):
-            for text in batch["text"] if batch is not None else []:
+        for part in chain(parts(batches), [None]):
+            for text in part["text"].to_pylist() if part else []:
                 seen.update(units(text))
-            if batch is None or len(seen) > 200_000:
-                yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}).astype({"word": object, "n": "int64"})
+            if part is None or len(seen) > COUNTED:
+                yield pa.RecordBatch.from_pydict({"word": pa.array(seen, pa.string()), "n": pa.array(seen.values(), pa.int64())})
                 seen.clear()
 
-    counted = docs.where("text <> ''").select("text").mapInPandas(run, "word string, n long")
+    counted = docs.where("text <> ''").select("text").mapInArrow(run, "word string, n long")
     return counted.where(f"length(word) between 1 and {LONGEST}").groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -132,24 +139,26 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     total = counted.agg(F.sum("n")).first()[0] or 0
     frequent = encode_words(counted.where(F.col("n") * FREQUENT >= total).select("word"), pieces)
     shared = docs.sparkSession.sparkContext.broadcast((pieces, {r["word"]: tuple(r["ids"]) for r in frequent.collect()}))
-    kept = [c for c in docs.columns if c not in ("text", "ids", "decodes")]
+    kept = [f"`{c}`" for c in docs.columns if c not in ("text", "ids", "decodes")]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, known = shared.value
         words = dict(known)
-        for batch in slices(batches):
-            out, same, found = [], [], [units(text) for text in batch["text"]]
+        for part in parts(batches):
+            texts = part["text"].to_pylist()
+            found = [units(text) for text in texts]
             if len(words) > len(known) + RARE:
                 words = dict(known)
             rare = list(set(chain.from_iterable(found)).difference(words))
             words.update(zip(rare, pieces.encode(rare)))
-            for text, own in zip(batch["text"], found):
-                out.append(np.fromiter(chain.from_iterable(map(words.__getitem__, own)), np.int32))
-                same.append(pieces.decode(out[-1]) == (text or "").replace(SPACE, " "))
-            yield batch[kept].assign(ids=out, decodes=same)
-
-    schema = docs.select(*kept).withColumns({"ids": F.lit(None).cast("array<int>"), "decodes": F.lit(True)}).schema
-    return docs.select(*kept, "text").mapInPandas(run, schema)
+            ids = [np.fromiter(chain.from_iterable(map(words.__getitem__, own)), np.int32) for own in found]
+            same = [pieces.decode(own) == (text or "").replace(SPACE, " ") for text, own in zip(texts, ids)]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.RecordBatch.from_pydict({"kept": part["kept"], "ids": pa.ListArray.from_arrays(ends, np.concatenate(ids)), "decodes": same})
+
+    rows = docs.select(F.struct(*kept).alias("kept"), "text")
+    schema = rows.select("kept", F.lit(None).cast("array<int>").alias("ids"), F.lit(True).alias("decodes")).schema
+    return rows.mapInArrow(run, schema).select("kept.*", "ids", "decodes")
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
