@@ -13,7 +13,9 @@ from tabwash.operators import classify as M
 from tabwash.operators import retrieval as R
 from tabwash.operators import sketches as K
 from tabwash.operators import text as X
+from tabwash.operators import vector_index as V
 from tabwash.plans import training
+from tabwash.session import run_dir
 from tests.conftest import tables
 
 
@@ -124,7 +126,7 @@ def test_approx_nearest_recall(spark):
     qs, ps = _vectors(spark, 60, 3, dim=16), _vectors(spark, 400, 4, dim=16)
     q = spark.createDataFrame(qs, "qid long, qvec array<float>")
     p = spark.createDataFrame(ps, "pid long, pvec array<float>")
-    got = R.approx_nearest(q, p, 4, clusters=8, probes=6).collect()
+    got = V.nearest_probed(V.write_index(p, run_dir(spark, "test-index"), cells=8), q, 4, probes=6).collect()
     want = _brute(qs, ps, 4)
     fourth = {qid: hits[-1][1] for qid, hits in want.items()}
     assert len(got) == 4 * len(qs)
