@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwash.functions.parsing import missing_token
+from tabwash.session import materialize
 from tabwash.sources.uploads import arrow_ready, header_names
 
 CELL_SCHEMA = (
@@ -182,7 +183,8 @@ def workbook_cells(decoded: DataFrame) -> DataFrame:
 
 def number_text(v: F.Column) -> F.Column:
     """A number as a person would type it: whole numbers without a fraction."""
-    return F.when((F.abs(v) < 1e18) & (v == F.floor(v)), v.cast("bigint").cast("string")).otherwise(v.cast("string"))
+    whole = F.when(F.abs(v) < 1e18, v.cast("bigint").cast("string")).when(F.abs(v) < 1e38, v.cast("decimal(38,0)").cast("string"))
+    return F.coalesce(F.when(v == F.rint(v), whole), v.cast("string"))
 
 
 def workbook_headers(decoded: DataFrame) -> DataFrame:
@@ -207,13 +209,38 @@ def workbook_quarantine(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("kind") == "error").select("file_id", "reason")
 
 
-def read_workbook_files(spark, paths) -> DataFrame:
-    """Decode every ``.xlsx`` file under ``paths`` into cells, one task per batch of files.
+def _workbook_files(spark, paths) -> DataFrame:
+    """``file_id`` (a hash of the path), ``file_name`` (the path) and ``content`` of every ``.xlsx`` file under ``paths``."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths)
+            .select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content"))
 
-    Files are read as bytes with the ``binaryFile`` source; ``file_id`` is a
-    hash of the path and ``file_name`` the path itself.
-    """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths)
-             .select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content"))
+
+def read_workbook_files(spark, paths) -> DataFrame:
+    """Decode every ``.xlsx`` file under ``paths`` into cells, one task per batch of files."""
+    files = _workbook_files(spark, paths)
     decoded = decode_workbooks(files).where("kind <> 'header'")
     return decoded.join(files.select("file_id", "file_name"), "file_id")
+
+
+def read_excel(spark, paths) -> DataFrame:
+    """The first sheets of all ``.xlsx`` files under ``paths`` as one typed table.
+
+    Columns are matched by their header and stand in the order of the first
+    file by path; columns that only later files have follow. Each gets the narrowest of
+    long, boolean, double or string that fits all its present values; dates are text,
+    ``yyyy-MM-dd``. A cell that a file lacks is NULL. A workbook that cannot be
+    opened is an error that names it.
+    """
+    from tabwash.operators.convert import apply_inferred_types, infer_types
+
+    files = _workbook_files(spark, paths)
+    decoded = materialize(decode_workbooks(files))
+    damaged = workbook_quarantine(decoded).join(files.select("file_id", "file_name"), "file_id").first()
+    if damaged:
+        raise ValueError(f"{damaged['file_name']} cannot be read: {damaged['reason']}")
+    headers = workbook_headers(decoded).join(files.select("file_id", "file_name"), "file_id")
+    names = [r["column_name"] for r in headers.groupBy("column_name").agg(F.min(F.struct("file_name", "column_no")).alias("at")).orderBy("at").collect()]
+    cells = text_cells(decoded).join(headers.select("file_id", "column_no", "column_name"), ["file_id", "column_no"])
+    rows = cells.groupBy("file_id", "row_no").agg(F.map_from_entries(F.collect_list(F.struct("column_name", "value"))).alias("cells"))
+    text = materialize(rows.select(*[F.col("cells")[n].alias(n) for n in names]))
+    return apply_inferred_types(text, {r.column_name: r.inferred_type for r in infer_types(text).collect()})

@@ -6,17 +6,22 @@ The files and bytes here are made up for the test.
 from __future__ import annotations
 
 import os
+import random
+import tempfile
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tabwash.operators.retrieval import exact_nearest
+from tabwash.operators.text import one_line, token_windows
 from tabwash.sources.csv_files import read_csv
 from tabwash.sources.uploads import header_names, split_csv
-from tabwash.sources.workbooks import CorruptWorkbook, read_first_sheet
+from tabwash.sources.workbooks import CorruptWorkbook, number_text, read_excel, read_first_sheet
 from tabwash.streaming.applications import dedupe_stream
 from tests.conftest import tables
+from tests.test_uploads import _xlsx
 
 
 def test_long_fields_are_read():
@@ -43,6 +48,72 @@ def test_read_csv_names_and_long_rows(spark, scratch):
         read_csv(spark, path).collect()
 
 
+@pytest.mark.parametrize("row", ["1,2,,4", "1,2,", "1,2,3,4", '"1,1",2,"x,y"'])
+def test_read_csv_refuses_long_rows(spark, scratch, row):
+    folder = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write(f"a,b\n1,2\n{row}\n")
+    with pytest.raises(Exception, match="more fields than the header"):
+        read_csv(spark, folder).collect()
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_read_csv_follows_each_files_header(spark, scratch, multi_line):
+    folder = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    for name, text in {"1": 'a,b\n1,"x,""y"",z"\n3\n', "2 b": "b,a\nu,2\n", "3": "a,c\n9,0.5\n", "4": "a,b\n4,w\n", "5": "b\n"}.items():
+        with open(os.path.join(folder, f"{name}.csv"), "w") as f:
+            f.write(text)
+    got = read_csv(spark, folder, multi_line)
+    assert got.columns == ["a", "b", "c"] and got.schema["a"].dataType.simpleString() == "bigint"
+    assert sorted(map(tuple, got.collect())) == [(1, 'x,"y",z', None), (2, "u", None), (3, None, None), (4, "w", None), (9, None, 0.5)]
+
+
+def _workbook(path, rows):
+    """A workbook of numbers and texts, made up for the test."""
+    cell = lambda c, r, v: (f'<c r="{c}{r}"><v>{v}</v></c>' if isinstance(v, (int, float)) else f'<c r="{c}{r}" t="inlineStr"><is><t>{v}</t></is></c>')
+    sheet = "".join(f'<row r="{r}">' + "".join(cell("ABC"[i], r, v) for i, v in enumerate(row) if v is not None) + "</row>" for r, row in enumerate(rows, 1))
+    with open(path, "wb") as f:
+        f.write(_xlsx(sheet, []))
+
+
+def test_read_excel_gives_a_typed_table(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    _workbook(os.path.join(folder, "1.xlsx"), [["id", "name", "x.y"], [1, "a", 0.5], [2, None, 3], [10**18, "NA", None]])
+    _workbook(os.path.join(folder, "2.xlsx"), [["name", "id"], ["b", 4]])
+    got = read_excel(spark, folder)
+    assert [(f.name, f.dataType.simpleString()) for f in got.schema.fields] == [("id", "bigint"), ("name", "string"), ("x.y", "double")]
+    assert sorted(map(tuple, got.collect())) == [(1, "a", 0.5), (2, None, 3.0), (4, "b", None), (10**18, None, None)]
+    with open(os.path.join(folder, "3.xlsx"), "wb") as f:
+        f.write(b"no workbook")
+    with pytest.raises(ValueError, match="3.xlsx"):
+        read_excel(spark, folder)
+
+
+def test_large_whole_numbers_keep_their_digits(spark):
+    values = [3.0, -2.0, 0.5, 1e18, 1.5e21, 1e300]
+    frame = spark.createDataFrame([(v,) for v in values], "v double").select(number_text(F.col("v")).alias("t"))
+    assert [r.t for r in frame.collect()] == ["3", "-2", "0.5", "1000000000000000000", "1500000000000000000000", "1.0E300"]
+
+
+def test_long_words_stay_whole_in_some_passage():
+    class Letters:  # one token a character
+        encode_ordinary = staticmethod(list)
+        decode_with_offsets = staticmethod(lambda tokens: ("".join(tokens), list(range(len(tokens)))))
+
+    r = random.Random(5)
+    for _ in range(200):
+        words = ["".join(r.choices("abc", k=r.choice([3, 9, 20, 38, 39]))) for _ in range(12)]
+        text = "".join(w + r.choice([" ", "\n"]) for w in words)
+        pieces = [p for p, _ in token_windows(text, Letters, 40, 20)]
+        assert all(len(p) <= 40 for p in pieces) and all(any(w in p.split() for p in pieces) for w in words)
+
+
+def test_line_breaks_part_words_in_passages(spark):
+    text = spark.createDataFrame([("foo\nbar\r\nx",), (None,)], "v string")
+    assert [r[0] for r in text.select(one_line(F.col("v"), escape=False)).collect()] == ["foo bar  x", "NaN"]
+    assert text.select(one_line(F.col("v"))).first()[0] == "foo\\nbar\\r\\nx"
+
+
 def test_all_ties_go_to_the_smaller_id(spark):
     queries = spark.createDataFrame([(1, [1.0, 0.0])], "qid long, qvec array<float>")
     passages = spark.createDataFrame([(i, [0.6, 0.8]) for i in range(40)], "pid long, pvec array<float>")

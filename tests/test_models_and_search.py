@@ -78,7 +78,7 @@ def test_kernel_svm_solves_rings_and_boosting_beats_majority(spark):
     df = M.train_test_split(_rings(spark), ["id"], 0.75, 1)
     train, test = df.where("is_train"), df.where("not is_train")
     for model in (M.fit_kernel_svm(train, "label", ["x", "y"], gamma=0.5),
-                  M.fit_boosted(train, "label", ["x", "y"], rounds=20, min_leaf=1, min_gain=0.0)):
+                  M.fit_boosted(train, "label", ["x", "y"], rounds=20, leaf_share=0.0)):
         pred = M.predict(model, test, ["label"])
         acc = pred.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
         assert acc > 0.9
