@@ -156,7 +156,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     held = (looked.groupBy("window").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where("first.id < last")
             .select("window", F.col("first.id").alias("earlier"), F.col("first.at").alias("at0")))
     # Only places and hashes are shuffled to meet, never texts. A stored side lets Spark split the rows of a passage that many hold.
-    met = looked.join(bounded(materialize(held), "3"), "window").where("earlier < id").groupBy("id", "version", "earlier").agg(
+    met = looked.join(materialize(held), "window").where("earlier < id").groupBy("id", "version", "earlier").agg(
         F.array_sort(F.collect_list(F.expr("shiftleft(at, 32) + at0"))).alias("places"))
 
     @F.pandas_udf("array<struct<start:int,stop:int,earlier_start:int,moved:boolean>>")
