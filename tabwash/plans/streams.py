@@ -31,7 +31,7 @@ def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.readStream.schema(spark.read.parquet(path).schema).parquet(pattern)
 
 
-def _run(query) -> None:
+def run_stream(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -40,7 +40,7 @@ def _run(query) -> None:
 def stream_dedupe_applications(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each distinct application load kept once from the load stream."""
     out = out or run_dir(spark, "stream_dedupe_applications")
-    _run(A.dedupe_stream(table_stream(spark, root, "applications"), f"{out}/distinct", f"{out}/_checkpoint",
+    run_stream(A.dedupe_stream(table_stream(spark, root, "applications"), f"{out}/distinct", f"{out}/_checkpoint",
                          ["application_id", "loaded_at"], available_now=True))
     return nan_to_null(spark.read.parquet(f"{out}/distinct"))
 
@@ -52,7 +52,7 @@ def stream_upsert_applications(spark: SparkSession, root: str, out: str | None =
     """The latest version of every application, kept current from the load stream."""
     out = out or run_dir(spark, "stream_upsert_applications")
     target = f"{out}/latest"
-    _run(A.upsert_stream(table_stream(spark, root, "applications"), target, f"{out}/_checkpoint",
+    run_stream(A.upsert_stream(table_stream(spark, root, "applications"), target, f"{out}/_checkpoint",
                          "application_id", "loaded_at", available_now=True))
     return spark.read.parquet(A.current_version(spark, target))
 
@@ -79,7 +79,7 @@ UPSERT_APPLICATIONS_LATEST_SQL = STREAM_UPSERT_APPLICATIONS_SQL
 def stream_missing_counts_daily(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rows and missing values per application day, rows over 30 days late left out."""
     out = out or run_dir(spark, "stream_missing_counts_daily")
-    _run(A.daily_missing_stream(table_stream(spark, root, "applications"), f"{out}/daily",
+    run_stream(A.daily_missing_stream(table_stream(spark, root, "applications"), f"{out}/daily",
                                 f"{out}/_checkpoint", available_now=True))
     return spark.read.parquet(f"{out}/daily")
 
@@ -99,7 +99,7 @@ GROUP BY 1
 def stream_chat_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each question's session history, maintained from the question stream."""
     out = out or run_dir(spark, "stream_chat_history")
-    _run(Q.history_stream(table_stream(spark, root, "questions"), f"{out}/history", f"{out}/_checkpoint",
+    run_stream(Q.history_stream(table_stream(spark, root, "questions"), f"{out}/history", f"{out}/_checkpoint",
                           available_now=True))
     return spark.read.parquet(f"{out}/history")
 
@@ -110,7 +110,7 @@ STREAM_CHAT_HISTORY_SQL = CHAT_HISTORY_QUESTIONS_SQL
 def stream_ingest_uploads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cells of every readable upload, ingested from the upload stream exactly once."""
     out = out or run_dir(spark, "stream_ingest_uploads")
-    _run(S.ingest_stream(table_stream(spark, root, "upload_files"), out, f"{out}/_checkpoint",
+    run_stream(S.ingest_stream(table_stream(spark, root, "upload_files"), out, f"{out}/_checkpoint",
                          available_now=True))
     return spark.read.parquet(f"{out}/cells").drop("batch")
 
@@ -126,6 +126,6 @@ def stream_index_uploads(spark: SparkSession, root: str, out: str | None = None,
         parsed = materialize(U.parse_uploads(files))
         return indexing.upload_passages(U.headers(parsed), U.cells(parsed), load_embedder)
 
-    _run(S.index_stream(table_stream(spark, root, "upload_files"), passages, out, f"{out}/_checkpoint",
+    run_stream(S.index_stream(table_stream(spark, root, "upload_files"), passages, out, f"{out}/_checkpoint",
                         available_now=True))
     return spark.read.parquet(f"{out}/index").drop("batch")

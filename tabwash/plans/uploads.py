@@ -196,19 +196,54 @@ def canonical_records(heads: DataFrame, cells: DataFrame, column_map: DataFrame)
     return records, rejected
 
 
-def load_uploads_canonical(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Parse uploads, map headers, convert values and write one typed record table.
+def load_files(files: DataFrame, source: str, column_map: DataFrame, out: str) -> DataFrame:
+    """Parse ``files`` (``file_id, content``) of one kind, ``csv`` or ``xlsx``, and write their typed records to ``out/records``.
 
-    Unreadable files and files with invalid headers are written to a
-    quarantine table with the reason.
+    Unreadable files and files with invalid headers go to ``out/quarantine``
+    with the reason.
     """
-    out = out or run_dir(spark, "load_uploads_canonical")
-    parsed = _write(U.parse_uploads(upload_files(spark, root)), f"{out}/_parsed")
-    records, rejected = canonical_records(U.headers(parsed), U.cells(parsed), read_table(spark, root, "column_map"))
-    _write(U.quarantine(parsed).unionByName(rejected), f"{out}/quarantine")
+    if source == "csv":
+        parsed = _write(U.parse_uploads(files), f"{out}/_parsed")
+        heads, cells, unreadable = U.headers(parsed), U.cells(parsed), U.quarantine(parsed)
+    else:
+        parsed = _write(W.decode_workbooks(files), f"{out}/_parsed")
+        heads, cells, unreadable = W.workbook_headers(parsed), W.text_cells(parsed), W.workbook_quarantine(parsed)
+    records, rejected = canonical_records(heads, cells, column_map)
+    _write(unreadable.unionByName(rejected), f"{out}/quarantine")
     return _write(records, f"{out}/records")
 
 
+def load_uploads_canonical(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Parse uploads, map headers, convert values and write one typed record table."""
+    return load_files(upload_files(spark, root), "csv", read_table(spark, root, "column_map"), out or run_dir(spark, "load_uploads_canonical"))
+
+
+def load_upload_folder(spark: SparkSession, folder: str, column_map: DataFrame, file_id: F.Column | None = None,
+                       out: str | None = None) -> DataFrame:
+    """Read every CSV and Excel file under ``folder`` and write one typed record table.
+
+    The extension tells a file's kind. Each file is read by its own header and
+    is either loaded or listed in ``out/quarantine`` with its path and the
+    reason; so are files of other kinds, which are not opened. ``file_id``
+    makes a file's number from its ``path``; by default it is a hash of it.
+    """
+    out = out or run_dir(spark, "load_upload_folder")
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    found = found.withColumn("source", F.lower(F.regexp_extract("path", r"\.([^./]*)$", 1))).withColumn(
+        "file_id", F.xxhash64("path") if file_id is None else file_id)
+    names = materialize(found.select("source", "file_id", "path"))
+    refused = names.where("source not in ('csv', 'xlsx')").select("path", F.lit("neither .csv nor .xlsx").alias("reason"))
+    loaded = []
+    for source in ("csv", "xlsx"):
+        of_kind = F.col("source") == source
+        records = load_files(found.where(of_kind), source, column_map, f"{out}/{source}")
+        loaded.append(records.select(F.lit(source).alias("source"), "*"))
+        reasons = spark.read.parquet(f"{out}/{source}/quarantine")
+        refused = refused.unionByName(names.where(of_kind).join(reasons, "file_id").select("path", "reason"))
+    _write(refused, f"{out}/quarantine")
+    return _write(loaded[0].unionByName(loaded[1]), f"{out}/records")
+
+
 def missing_share_by_upload(spark: SparkSession, root: str) -> DataFrame:
     """Per loaded upload and canonical column: data rows and the share missing after loading.
 
@@ -228,15 +263,10 @@ def missing_share_by_upload(spark: SparkSession, root: str) -> DataFrame:
 def load_workbooks_canonical(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Decode workbooks, map headers, convert values and write one typed record table.
 
-    A record is a sheet row with any cell. Corrupt workbooks and those with
-    invalid headers are written to a quarantine table with the reason.
+    A record is a sheet row with any cell.
     """
-    out = out or run_dir(spark, "load_workbooks_canonical")
-    decoded = _write(W.decode_workbooks(read_table(spark, root, "workbooks")), f"{out}/_decoded")
-    records, rejected = canonical_records(W.workbook_headers(decoded), W.text_cells(decoded),
-                                          read_table(spark, root, "column_map"))
-    _write(W.workbook_quarantine(decoded).unionByName(rejected), f"{out}/quarantine")
-    return _write(records, f"{out}/records")
+    return load_files(read_table(spark, root, "workbooks"), "xlsx", read_table(spark, root, "column_map"),
+                      out or run_dir(spark, "load_workbooks_canonical"))
 
 
 def outliers_by_upload(spark: SparkSession, root: str) -> DataFrame:

@@ -1,15 +1,18 @@
-"""Streaming chat history: each session's earlier questions, kept as keyed state."""
+"""Streaming chat: each session's earlier questions as keyed state, and live answers."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tabwash.session import materialize
+
 OUTPUT_SCHEMA = "question_id bigint, session_id bigint, turn int, history array<string>"
 STATE_SCHEMA = "seen string"
 
@@ -49,3 +52,29 @@ def history_stream(stream: DataFrame, target: str, checkpoint: str,
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def chat_stream(stream: DataFrame, reply: Callable[[DataFrame, DataFrame], DataFrame], target: str, checkpoint: str,
+                available_now: bool = False) -> StreamingQuery:
+    """Append the answers to every new question of ``stream`` to ``target``.
+
+    ``reply`` gets a micro-batch's new questions and the ``session_id, asked_at,
+    question_id, question, answer`` rows that their sessions were told before,
+    and returns rows with at least these columns. Copies of a question change
+    nothing, however late they come. Each micro-batch has a folder of its own,
+    which a replay after a failure rewrites from the same history.
+    """
+    said = ["session_id", "asked_at", "question_id", "question", "answer"]
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(["question_id"])
+        if batch_id:
+            before = batch.sparkSession.read.parquet(target).where(F.col("batch") < batch_id).select(said)
+            new = materialize(new.join(before, "question_id", "left_anti"))
+            earlier = before.join(new, "session_id", "left_semi")
+        else:
+            earlier = new.select("session_id", "asked_at", "question_id", F.col("text").alias("question"), F.lit("").alias("answer")).where("false")
+        reply(new, earlier).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
