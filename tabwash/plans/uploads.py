@@ -218,6 +218,18 @@ def load_uploads_canonical(spark: SparkSession, root: str, out: str | None = Non
     return load_files(upload_files(spark, root), "csv", read_table(spark, root, "column_map"), out or run_dir(spark, "load_uploads_canonical"))
 
 
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path)`` of the files without content under ``folder``, which Spark's own readers pass over."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    listing = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listFiles(path, True)
+    found = []
+    while listing.hasNext():
+        file = listing.next()
+        if file.getLen() == 0:
+            found.append((file.getPath().toString(),))
+    return spark.createDataFrame(found, "path string")
+
+
 def load_upload_folder(spark: SparkSession, folder: str, column_map: DataFrame, file_id: F.Column | None = None,
                        out: str | None = None) -> DataFrame:
     """Read every CSV and Excel file under ``folder`` and write one typed record table.
@@ -232,7 +244,8 @@ def load_upload_folder(spark: SparkSession, folder: str, column_map: DataFrame,
     found = found.withColumn("source", F.lower(F.regexp_extract("path", r"\.([^./]*)$", 1))).withColumn(
         "file_id", F.xxhash64("path") if file_id is None else file_id)
     names = materialize(found.select("source", "file_id", "path"))
-    refused = names.where("source not in ('csv', 'xlsx')").select("path", F.lit("neither .csv nor .xlsx").alias("reason"))
+    refused = names.where("source not in ('csv', 'xlsx')").select("path", F.lit("neither .csv nor .xlsx").alias("reason")).unionByName(
+        empty_files(spark, folder).select("path", F.lit("empty file").alias("reason")))
     loaded = []
     for source in ("csv", "xlsx"):
         of_kind = F.col("source") == source
