@@ -68,7 +68,7 @@ def _rings(spark, n=300, seed=0):
 @pytest.mark.parametrize("fit", [M.fit_forest, M.fit_kernel_svm])
 def test_models_separate_three_blobs(spark, fit):
     df = M.train_test_split(_blobs(spark), ["id"], 0.75, 1)
-    model = fit(df.where("is_train"), "label", ["x", "y"], **({"min_leaf": 1} if fit is M.fit_forest else {}))
+    model = fit(df.where("is_train"), "label", ["x", "y"])
     pred = M.predict(model, df.where("not is_train"), ["label"])
     acc = pred.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     assert acc > 0.9
