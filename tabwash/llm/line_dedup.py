@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwash.llm.graph import bounded
-from tabwash.llm.words import SPACE, hashed, joined_hashes, mix, slices, words
+from tabwash.llm.words import SPACE, joined_hashes, mix, slices, word_hashes
 from tabwash.session import materialize, read_table
 
 # Words in the shortest passage that is deleted.
@@ -146,7 +146,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         for batch in slices(batches, 200):
             rows = []
             for id, version, text, own in batch.itertuples(index=False, name=None):
-                hashes = hashed(words(text))
+                hashes = word_hashes(text.encode())
                 at = np.flatnonzero(np.isin(marks(hashes, least_words), np.asarray(own, np.int64).view(np.uint64)))
                 rows.append(pd.DataFrame({"id": id, "version": version, "window": windows(hashes, least_words)[at].view(np.int64), "at": at}))
             yield pd.concat(rows)

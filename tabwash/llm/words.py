@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -49,8 +50,8 @@ def hashed(tokens: list[bytes]) -> np.ndarray:
 def joined_hashes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in one row, with a break after each text, and the places of the breaks."""
     whole = "".join(f"{text or ''}\n\udcff\n" for text in texts).encode("utf-8", "surrogateescape")
-    hashes = hashed(whole.lower().split())
-    return hashes, np.flatnonzero(hashes == hashed([_BREAK]))
+    hashes = word_hashes(whole)
+    return hashes, np.flatnonzero(hashes == word_hashes(_BREAK))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -70,3 +71,44 @@ def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     for k in range(size):
         run = mix(run * np.uint64(0x9E3779B97F4A7C15) + hashes[k : n - size + 1 + k])
     return np.unique(run)
+
+
+_CHUNK = 1 << 17
+_BASE = 6364136223846793005  # odd, so that it has an inverse modulo 2**64
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_VALUE = mix(np.arange(1, 257, dtype=np.uint64))
+_VALUE[65:91] = _VALUE[97:123]  # A-Z count as a-z
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    factors = np.full(n + 1, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+_UP, _DOWN = _powers(_BASE, 2 * _CHUNK), _powers(pow(_BASE, -1, 2**64), 2 * _CHUNK)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """64-bit hash of each word of ``text`` in order, whatever the case of A-Z.
+
+    The bytes of a word are the digits of a number modulo 2**64. Differences of
+    running sums give those of all words at once, without a Python object for each.
+    """
+    found, start = [np.zeros(0, np.uint64)], 0
+    while start < len(text):
+        stop = start + _CHUNK
+        if stop < len(text):  # go on to the end of the word
+            space = re.compile(rb"[ \t-\r]").search(text, stop)
+            stop = space.start() if space else len(text)
+        part = np.frombuffer(text, np.uint8, min(stop, len(text)) - start, start)
+        long = len(part) >= len(_UP)
+        up, down = (_powers(_BASE, len(part)), _powers(pow(_BASE, -1, 2**64), len(part))) if long else (_UP, _DOWN)
+        space = np.concatenate([[True], _IS_SPACE[part], [True]])
+        edges = np.flatnonzero(space[1:] != space[:-1])
+        first, last = edges[::2], edges[1::2]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_VALUE[part] * up[: len(part)], out=sums[1:])
+        found.append(mix((sums[last] - sums[first]) * down[first]))
+        start = stop
+    return np.concatenate(found)
