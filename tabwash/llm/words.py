@@ -42,11 +42,6 @@ class Hashes(dict):
 _BREAK = b"\xff"
 
 
-def hashed(tokens: list[bytes]) -> np.ndarray:
-    """64-bit hash of each token. Cheaper than looking them up where most tasks meet many rare words."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
-
-
 def joined_hashes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in one row, with a break after each text, and the places of the breaks."""
     whole = "".join(f"{text or ''}\n\udcff\n" for text in texts).encode("utf-8", "surrogateescape")
