@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import random
 
-from tabwash.llm.secrets import candidates, find_secrets
+from tabwash.llm.secrets import candidates, describe, find_secrets
 
 
 def made_up(seed, n):
@@ -34,3 +34,10 @@ def test_unseen_findings(spark):
     assert sum(got[i].is_secret == truth for i, _, _, truth in rows if i < 900) >= 198
     assert got[0].n_chars == 40 and rows[0][1][got[0].start - 1] == '"'
     assert find_secrets(docs.limit(0), labelled).count() == 0
+
+
+def test_long_findings_are_described_whole():
+    around = "x" * 600
+    words, digits = (describe(around + c * 600 + around, "", "", "", frozenset({"yyyy"})) for c in "y7")
+    assert words[4] == 1 / 3 and words[2] == 0
+    assert digits[4] == 0 and digits[2] == 1 / 3 and digits[1] == 2 / 1800
