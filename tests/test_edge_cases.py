@@ -13,6 +13,7 @@ from tabwash.operators import cleaning as C
 from tabwash.operators import convert as V
 from tabwash.operators import profile as P
 from tabwash.operators.quantiles import exact_quantiles
+from tabwash.operators.text import _load_encoder
 
 
 def one_col(spark, values, dtype="double", name="x"):
@@ -116,3 +117,10 @@ def test_exact_quantiles_match_numpy_on_the_sketch_path(spark, seed):
         vals = np.array([v for g, v in groups if g == k])
         for i, q in enumerate(qs):
             assert math.isclose(got[k][f"q{i}"], float(np.quantile(vals, q)), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_tokens_start_at_characters():
+    encoding = _load_encoder()
+    text = "aé 漢字🎉\n\x85 12 abc" * 5
+    for tokens in (encoding.encode_ordinary(text), []):
+        assert encoding.decode_with_offsets(tokens) == super(type(encoding), encoding).decode_with_offsets(tokens)
