@@ -38,8 +38,8 @@ from tabwash.session import materialize, read_table
 # A region is compared in one task up to this many documents and shingles.
 REGION_DOCS, REGION_SHINGLES = 2048, 8_000_000
 PIVOTS = 16
-# Documents among which common shingles are looked for.
-SAMPLE = 8000
+# Shingles that one in so many documents has are common; a task counts so many shingles at a time.
+RARE, COUNTED = 2500, 3_000_000
 
 
 def size_classes(percent: int, most: int) -> np.ndarray:
@@ -80,21 +80,31 @@ def segment_keys(found: np.ndarray, percent: int, classes: np.ndarray, common: n
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """Sorted shingles that at least three of about ``SAMPLE`` documents share.
+    """Sorted shingles that at least three documents and one in ``RARE`` share, counted over all documents.
 
-    They only speed the join up; its result does not depend on them. Of a very
-    long text the 5,000 smallest hashes count.
+    They only speed the join up; its result does not depend on them. Each task counts so many
+    documents at a time and passes on what two of them share, so a shingle at the very limit may be missed.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = Hashes()
+        hashes, held, size = Hashes(), [], 0
+
+        def shared() -> pd.DataFrame:
+            shingle, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+            return pd.DataFrame({"shingle": shingle[n > 1].view(np.int64), "n": n[n > 1]})
+
         for batch in batches:
             for text in batch["text"]:
-                yield pd.DataFrame({"shingle": shingles(hashes.of(words(text)), width)[:5000].view(np.int64)})
-
-    part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, docs.count() // SAMPLE))) == 0).select("text")
-    seen = part.mapInPandas(run, "shingle long").groupBy("shingle").count().where("count > 2").select("shingle").toPandas()
-    return np.sort(seen["shingle"].to_numpy(np.int64).view(np.uint64))
+                held.append(shingles(hashes.of(words(text)), width))
+                size += len(held[-1])
+                if size > COUNTED:
+                    yield shared()
+                    held, size = [], 0
+        yield shared()
+
+    least = max(3, docs.count() // RARE)
+    seen = docs.select("text").mapInPandas(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return np.sort(seen.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
 def _describe(docs: DataFrame, width: int, percent: int) -> DataFrame:

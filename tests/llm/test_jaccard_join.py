@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from tabwash.llm import jaccard_join as J
@@ -62,3 +63,11 @@ def test_groups_equal_all_pairs(spark, monkeypatch, width, percent, small):
 
 def test_empty_table(spark):
     assert J.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_common_shingles_are_counted_in_every_document(spark):
+    # Made up for the test: a heading that three texts share, two of them at the end of a long text.
+    filler = [" ".join(f"w{i}x{j}" for j in range(12_000)) for i in range(2)]
+    texts = ["same five words as heading", *(f"{text} same five words as heading" for text in filler)]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    assert len(J.common_shingles(docs, 5)) == 1
