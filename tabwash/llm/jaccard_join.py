@@ -22,7 +22,7 @@ smallest linked document, never all pairs of a group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -40,6 +40,8 @@ REGION_DOCS, REGION_SHINGLES = 2048, 8_000_000
 PIVOTS = 16
 # Shingles that one in so many documents has are common; a task counts so many shingles at a time.
 RARE, COUNTED = 2500, 3_000_000
+# Length of a segment's key. Keys that agree by chance only cost a comparison.
+KEY_BYTES = 6
 
 
 def size_classes(percent: int, most: int) -> np.ndarray:
@@ -107,6 +109,10 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     return np.sort(seen.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def _short(keys: np.ndarray) -> bytes:
+    return keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
+
+
 def _describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Set size, digest of the set and segment keys of every text."""
     common = common_shingles(docs, width)
@@ -118,7 +124,7 @@ def _describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for i, text in zip(batch["doc_id"], batch["text"]):
                 found = shingles(hashes.of(words(text)), width)
                 out.append((i, len(found), xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None,
-                            segment_keys(found, percent, classes, common).tobytes() if len(found) else b""))
+                            _short(segment_keys(found, percent, classes, common)) if len(found) else b""))
             yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "digest", "keys"])
 
     return docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(
@@ -134,36 +140,57 @@ def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return first, order, rows[np.maximum.accumulate(np.where(first, np.arange(len(key)), 0))]
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """64-bit numbers as bytes, all lowest bytes first: the high ones are mostly equal and compress to nothing."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(planes: Iterable[bytes]) -> np.ndarray:
+    """The numbers of several ``_planes``."""
+    parts = [np.frombuffer(part, np.uint8).reshape(8, -1).T for part in planes]
+    return np.concatenate([np.zeros((0, 8), np.uint8), *parts]).view(np.int64).ravel()
+
+
 def _candidates(described: DataFrame) -> DataFrame:
     """Edges (a, b) from documents to the smallest one with an equal segment.
 
-    Each batch of documents first does so for itself and ships one row for
-    each key, so a key that many documents share stays small.
+    Each batch of documents first does so for itself and ships each of its keys
+    once, so a key that many documents share stays small. The keys of a bucket
+    travel in one row, cut to 32 bits besides those that the bucket tells.
     """
     spark = described.sparkSession
-    total = described.agg(F.sum(F.octet_length("keys")) / 8).first()[0] or 0
+    total = described.agg(F.sum(F.octet_length("keys")) / KEY_BYTES).first()[0] or 0
     buckets = int(total // 600_000) + 2 * spark.sparkContext.defaultParallelism
 
     def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches, 2000):
-            sizes = batch["keys"].str.len().to_numpy() // 8
-            keys = np.frombuffer(b"".join(batch["keys"]), np.uint64)
+            sizes = batch["keys"].str.len().to_numpy() // KEY_BYTES
+            keys = np.zeros((sizes.sum(), 8), np.uint8)
+            keys[:, :KEY_BYTES] = np.frombuffer(b"".join(batch["keys"]), np.uint8).reshape(-1, KEY_BYTES)
+            keys = keys.view(np.uint64).ravel()
             ids = np.repeat(batch["doc_id"].to_numpy(np.int64), sizes)
             first, order, least = _stars(keys, ids)
             found = pd.DataFrame({"a": ids[order][~first], "b": least[~first]}).drop_duplicates()
-            yield pd.DataFrame({"bucket": mix(found["a"].to_numpy(np.uint64)) % np.uint64(buckets), "key": 0, "a": found["a"], "b": found["b"]}).astype("int64")
-            key = keys[order][first]
-            yield pd.DataFrame({"bucket": (key % np.uint64(buckets)).astype(np.int64), "key": key.view(np.int64), "a": least[first], "b": -1})
+            rows = [(int(found["a"].iloc[0]) % buckets, None, _planes(found["a"].to_numpy()), _planes(found["b"].to_numpy()))] if len(found) else []
+            key, least = keys[order][first], least[first]
+            bucket = (key % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            key, least, bucket = (key // np.uint64(buckets)).astype(np.uint32)[order], least[order], bucket[order]
+            held, starts = np.unique(bucket, return_index=True)
+            for k, at, end in zip(held.tolist(), starts, [*starts[1:], len(key)]):
+                rows.append((k, key[at:end].tobytes(), _planes(least[at:end]), None))
+            yield pd.DataFrame(rows, columns=["bucket", "keys", "a", "b"])
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        known = rows["b"].to_numpy() != -1
-        keys, ids = rows["key"].to_numpy()[~known], rows["a"].to_numpy()[~known]
+        known = rows["b"].notna()
+        keys = np.frombuffer(b"".join(rows["keys"][~known]), np.uint32)
+        ids = _numbers(rows["a"][~known])
         first, order, least = _stars(keys, ids)
         met = pd.DataFrame({"a": ids[order][~first], "b": least[~first]})
-        return pd.concat([rows.loc[known, ["a", "b"]], met[met["a"] != met["b"]]]).drop_duplicates()
+        return pd.concat([pd.DataFrame({"a": _numbers(rows["a"][known]), "b": _numbers(rows["b"][known])}), met[met["a"] != met["b"]]]).drop_duplicates()
 
     return (described.where("n_shingles > 0").select("doc_id", "keys")
-            .mapInPandas(local, "bucket long, key long, a long, b long")
+            .mapInPandas(local, "bucket long, keys binary, a binary, b binary")
             .groupBy("bucket").applyInPandas(meet, "a long, b long").distinct())
 
 

@@ -71,3 +71,8 @@ def test_common_shingles_are_counted_in_every_document(spark):
     texts = ["same five words as heading", *(f"{text} same five words as heading" for text in filler)]
     docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string").coalesce(1)
     assert len(J.common_shingles(docs, 5)) == 1
+
+
+def test_numbers_survive_packing():
+    values = np.array([0, -1, 1 << 62, 300, -(1 << 63)])
+    assert (J._numbers([J._planes(values[:2]), J._planes(values[2:])]) == values).all()
