@@ -1,7 +1,7 @@
 """Uploaded CSV files held as bytes in a table, parsed on the executors.
 
-A file is the unit of parallelism: ``mapInPandas`` hands each task a batch
-of files and emits, per file, its header, its cells and one summary line, or
+A file is the unit of parallelism: files are dealt out to all tasks, however
+few parts their table is stored in. ``mapInPandas`` hands each task a batch of files and emits, per file, its header, its cells and one summary line, or
 one quarantine line saying why the file is unreadable. Everything after the
 split into fields (missing-value tokens, header mapping, types, quality
 counts) is ordinary Spark SQL over the long-form cells.
@@ -113,6 +113,12 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield arrow_ready(out.reindex(columns=_COLUMNS))
 
 
+def dealt_files(files: DataFrame) -> DataFrame:
+    """``(file_id, content)``, spread over all tasks: small files take long to read."""
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("file_id", "content").repartition(tasks, "file_id")
+
+
 def parse_uploads(files: DataFrame) -> DataFrame:
     """Parse ``(file_id, content)`` rows into the long parse table (see ``PARSED_SCHEMA``).
 
@@ -120,7 +126,7 @@ def parse_uploads(files: DataFrame) -> DataFrame:
     cell; ``value`` is the raw field text), ``file`` (a readable file's column,
     row and short-row counts) or ``error`` (an unreadable file and its reason).
     """
-    return files.select("file_id", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
+    return dealt_files(files).mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
 def cells(parsed: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tabwash.functions.parsing import missing_token
 from tabwash.session import materialize
-from tabwash.sources.uploads import arrow_ready, header_names
+from tabwash.sources.uploads import arrow_ready, dealt_files, header_names
 
 CELL_SCHEMA = (
     "file_id bigint, kind string, row_no int, column_no int, column_name string, text_value string, "
@@ -172,7 +172,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     ``kind`` is ``header`` (the raw header text of a position), ``error`` (a
     workbook that cannot be opened) or the type of a cell.
     """
-    return files.select("file_id", "content").mapInPandas(_decode_batches, CELL_SCHEMA)
+    return dealt_files(files).mapInPandas(_decode_batches, CELL_SCHEMA)
 
 
 def workbook_cells(decoded: DataFrame) -> DataFrame:

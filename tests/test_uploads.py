@@ -8,6 +8,7 @@ import zipfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tabwash.functions.parsing import MISSING_TOKENS
 from tabwash.plans import uploads as J
@@ -175,3 +176,9 @@ def test_missing_share_by_upload_matches_records(spark):
         for col in [c for c in frame.columns if c not in ("file_id", "row_no")]:
             rows, share = got[(fid, col)]
             assert rows == len(part) and abs(share - part[col].isna().mean()) < 1e-12
+
+
+def test_files_stored_in_one_part_are_parsed_by_several_tasks(spark):
+    files = files_frame(spark, [b"a,b\n1,%d\n" % i for i in range(25)]).coalesce(1)
+    for read in (U.parse_uploads, W.decode_workbooks):
+        assert read(files).select("file_id", F.spark_partition_id().alias("task")).agg(F.count_distinct("task")).first()[0] > 1
