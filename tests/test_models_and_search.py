@@ -180,3 +180,11 @@ def test_sketches(spark):
     assert est["few"] == 7 and abs(est["many"] - 5000) <= 250
     top = K.heavy_hitters(df, "code", top=20, counters=100).collect()
     assert top[0].code == "hot" and abs(top[0].estimate - 6667) <= 20000 / 101
+
+
+def test_many_training_rows_of_a_kernel_classifier_come_in_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(M, "ROWS_PER_TASK", 100)
+    rows = spark.range(0, 1000, 1, 2)
+    parts = M.in_enough_parts(rows, 1000).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert len(parts) == 10 and parts.max() < 200 and parts.sum() == 1000
+    assert M.in_enough_parts(rows, 150) is rows
