@@ -84,6 +84,13 @@ def test_kernel_svm_solves_rings_and_boosting_beats_majority(spark):
         assert acc > 0.9
 
 
+def test_small_boosted_trees_store_no_node_of_a_row(spark):
+    train = spark.range(200).select((F.col("id") % 20).alias("x"), (F.col("id") % 20 > 8).cast("int").alias("label"))
+    trained = M.fit_boosted(train, "label", ["x"], rounds=2)
+    assert not trained.model.stages[1].getCacheNodeIds()
+    assert trained.transform(train).where("label <> prediction_label").isEmpty()
+
+
 def test_models_refuse_text_features_and_single_labels(spark):
     df = spark.createDataFrame([(1, "a", 0), (2, "b", 0)], "id long, s string, y int")
     with pytest.raises(ValueError):
