@@ -84,6 +84,15 @@ def test_kernel_svm_solves_rings_and_boosting_beats_majority(spark):
         assert acc > 0.9
 
 
+def test_kernel_features_are_made_for_many_rows_at_once(spark, capfd):
+    rows = spark.range(1, 3001).select((F.col("id") / 100).alias("x"), (F.col("id") % 7).alias("y"))
+    made = rows.withColumn("z", M.fourier_features(["x", "y"], 0.02, 4000, 1))
+    made.explain()
+    assert "ArrowEvalPython" in capfd.readouterr().out
+    a, b, *_ = made.where("x in (0.5, 3.0)").orderBy("x").collect()
+    assert np.dot(a.z, b.z) == pytest.approx(math.exp(-0.02 * ((a.x - b.x) ** 2 + (a.y - b.y) ** 2)), abs=0.06)
+
+
 def test_small_boosted_trees_store_no_node_of_a_row(spark):
     train = spark.range(200).select((F.col("id") % 20).alias("x"), (F.col("id") % 20 > 8).cast("int").alias("label"))
     trained = M.fit_boosted(train, "label", ["x"], rounds=2)
