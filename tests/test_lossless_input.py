@@ -114,6 +114,13 @@ def test_line_breaks_part_words_in_passages(spark):
     assert text.select(one_line(F.col("v"))).first()[0] == "foo\\nbar\\r\\nx"
 
 
+def test_line_breaks_are_escaped_without_patterns(spark):
+    # Every cell of a rendered table passes here, and matching patterns takes most of the time.
+    text = spark.createDataFrame([("a\\b$1\r\n\n",), ("",)], "v string").select(one_line(F.col("v")))
+    assert "regexp" not in spark._jvm.PythonSQLUtils.explainString(text._jdf.queryExecution(), "formatted")
+    assert [r[0] for r in text.collect()] == ["a\\b$1\\r\\n\\n", ""]
+
+
 def test_all_ties_go_to_the_smaller_id(spark):
     queries = spark.createDataFrame([(1, [1.0, 0.0])], "qid long, qvec array<float>")
     passages = spark.createDataFrame([(i, [0.6, 0.8]) for i in range(40)], "pid long, pvec array<float>")
