@@ -221,12 +221,15 @@ def load_uploads_canonical(spark: SparkSession, root: str, out: str | None = Non
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(path)`` of the files without content under ``folder``, which Spark's own readers pass over."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    listing = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listFiles(path, True)
-    found = []
-    while listing.hasNext():
-        file = listing.next()
-        if file.getLen() == 0:
-            found.append((file.getPath().toString(),))
+    store = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    found, folders = [], [path]
+    while folders:
+        # Unlike listFiles, this does not look up each file's owner, which takes milliseconds on some stores.
+        for entry in store.listStatus(folders.pop()):
+            if entry.isDirectory():
+                folders.append(entry.getPath())
+            elif entry.getLen() == 0:
+                found.append((entry.getPath().toString(),))
     return spark.createDataFrame(found, "path string")
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+from types import SimpleNamespace
 import tempfile
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tabwash.operators.retrieval import exact_nearest
 from tabwash.operators.text import one_line, token_windows
 from tabwash.sources.csv_files import read_csv
+from tabwash.plans.uploads import empty_files
 from tabwash.sources.uploads import header_names, split_csv
 from tabwash.sources.workbooks import CorruptWorkbook, number_text, read_excel, read_first_sheet
 from tabwash.streaming.applications import dedupe_stream
@@ -147,3 +149,23 @@ def test_any_damage_to_a_workbook_is_caught():
         except CorruptWorkbook:
             caught += 1
     assert caught
+
+
+def test_empty_files_are_found_without_looking_up_owners():
+    class Entry(SimpleNamespace):
+        isDirectory = lambda self: self.size is None
+        getLen = lambda self: self.size
+        getPath = lambda self: self
+        toString = lambda self: self.name
+
+    inner = Entry(name="in/a", size=None)
+    folders = {"in": [Entry(name="in/x.csv", size=0), inner, Entry(name="in/y.csv", size=3)], "in/a": [Entry(name="in/a/z.csv", size=0)]}
+    # A store that only lists names and sizes.
+    store = SimpleNamespace(listStatus=lambda path: folders[path.name])
+    root = SimpleNamespace(name="in", getFileSystem=lambda conf: store)
+    hadoop = SimpleNamespace(fs=SimpleNamespace(Path=lambda folder: root))
+    spark = SimpleNamespace(
+        _jvm=SimpleNamespace(org=SimpleNamespace(apache=SimpleNamespace(hadoop=hadoop))),
+        _jsparkSession=SimpleNamespace(sessionState=lambda: SimpleNamespace(newHadoopConf=lambda: None)),
+        createDataFrame=lambda rows, schema: rows)
+    assert empty_files(spark, "in") == [("in/x.csv",), ("in/a/z.csv",)]
