@@ -1,7 +1,7 @@
 """Uploaded CSV files held as bytes in a table, parsed on the executors.
 
 A file is the unit of parallelism: files are dealt out to all tasks, however
-few parts their table is stored in. ``mapInPandas`` hands each task a batch of files and emits, per file, its header, its cells and one summary line, or
+few parts their table is stored in. ``mapInArrow`` hands each task a batch of files and emits, per file, its header, its cells and one summary line, or
 one quarantine line saying why the file is unreadable. Everything after the
 split into fields (missing-value tokens, header mapping, types, quality
 counts) is ordinary Spark SQL over the long-form cells.
@@ -19,8 +19,11 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +33,8 @@ PARSED_SCHEMA = (
     "file_id bigint, kind string, row_no int, column_no int, column_name string, "
     "value string, padded boolean, n_columns int, n_rows bigint, n_short bigint, reason string"
 )
-_COLUMNS = [c.split()[0] for c in PARSED_SCHEMA.split(", ")]
+_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "boolean": pa.bool_()}
+_ARROW = pa.schema([(name, _TYPES[kind]) for name, kind in map(str.split, PARSED_SCHEMA.split(", "))])
 
 
 class Unreadable(ValueError):
@@ -75,30 +79,37 @@ def split_csv(data: bytes) -> tuple[list[str], list[list[str]]]:
     return header, body
 
 
-def _parse_file(file_id: int, data: bytes) -> pd.DataFrame:
+def parse_file(file_id: int, data: bytes) -> pa.RecordBatch:
+    """The rows of one file: its header, its cells row by row, and its summary; or the reason why it is unreadable."""
     try:
         raw, body = split_csv(data)
     except Unreadable as exc:
-        return pd.DataFrame({"file_id": [file_id], "kind": ["error"], "reason": [str(exc)]})
-    names = header_names(raw)
-    width = len(names)
-    row_no, col_no, values, padded = [], [], [], []
-    short = 0
-    for i, r in enumerate(body, start=1):
-        short += len(r) < width
-        for j in range(width):
-            row_no.append(i)
-            col_no.append(j + 1)
-            values.append(r[j] if j < len(r) else None)
-            padded.append(j >= len(r))
-    cells = pd.DataFrame({"file_id": file_id, "kind": "cell", "row_no": row_no, "column_no": col_no,
-                          "column_name": [names[j - 1] for j in col_no], "value": values,
-                          "padded": padded})
-    header = pd.DataFrame({"file_id": file_id, "kind": "header", "column_no": range(1, width + 1),
-                           "column_name": names, "value": raw})
-    summary = pd.DataFrame({"file_id": [file_id], "kind": ["file"], "n_columns": [width],
-                            "n_rows": [len(body)], "n_short": [short]})
-    return pd.concat([header, cells, summary], ignore_index=True)
+        return _batch(1, file_id=[file_id], kind=["error"], reason=[str(exc)])
+    names, width = header_names(raw), len(raw)
+    whole = [r + [None] * (width - len(r)) for r in body]
+    sizes = np.array([len(r) for r in body], np.int64)
+    column, n = np.arange(width), len(body) * width
+    # The header comes before the cells and the summary after them.
+    place = np.concatenate([column, np.tile(column, len(body)), [0]])
+    cell = np.repeat([False, True, False], [width, n, 1])
+    last = np.arange(width + n + 1) == width + n
+    kinds = pa.array(["header", "cell", "file"]).take(pa.array(np.repeat([0, 1, 2], [width, n, 1])))
+    return _batch(
+        width + n + 1, file_id=np.full(width + n + 1, file_id), kind=kinds,
+        row_no=pa.array(np.concatenate([np.zeros(width), np.repeat(np.arange(1, len(body) + 1), width), [0]]).astype(np.int32), mask=~cell),
+        column_no=pa.array((place + 1).astype(np.int32), mask=last),
+        column_name=pa.array(names).take(pa.array(place, mask=last)),
+        value=[*raw, *chain.from_iterable(whole), None],
+        padded=pa.array(np.concatenate([np.zeros(width, bool), (column >= sizes[:, None]).ravel(), [False]]), mask=~cell),
+        n_columns=pa.array(np.full(width + n + 1, width, np.int32), mask=~last),
+        n_rows=pa.array(np.full(width + n + 1, len(body)), mask=~last),
+        n_short=pa.array(np.full(width + n + 1, (sizes < width).sum()), mask=~last))
+
+
+def _batch(rows: int, **columns) -> pa.RecordBatch:
+    """Rows of the parse table; columns that are not given are missing."""
+    return pa.record_batch([pa.array(columns[f.name], f.type) if isinstance(columns.get(f.name), (list, np.ndarray)) else
+                            columns.get(f.name, pa.nulls(rows, f.type)) for f in _ARROW], schema=_ARROW)
 
 
 def arrow_ready(frame: pd.DataFrame) -> pd.DataFrame:
@@ -106,11 +117,10 @@ def arrow_ready(frame: pd.DataFrame) -> pd.DataFrame:
     return frame.astype(object).where(frame.notna(), None)
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file_id, data in zip(batch["file_id"], batch["content"]):
-            out = _parse_file(int(file_id), bytes(data) if data is not None else b"")
-            yield arrow_ready(out.reindex(columns=_COLUMNS))
+            yield parse_file(file_id.as_py(), data.as_py() or b"")
 
 
 def dealt_files(files: DataFrame) -> DataFrame:
@@ -126,7 +136,7 @@ def parse_uploads(files: DataFrame) -> DataFrame:
     cell; ``value`` is the raw field text), ``file`` (a readable file's column,
     row and short-row counts) or ``error`` (an unreadable file and its reason).
     """
-    return dealt_files(files).mapInPandas(_parse_batches, PARSED_SCHEMA)
+    return dealt_files(files).mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
 def cells(parsed: DataFrame) -> DataFrame:

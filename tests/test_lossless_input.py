@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tabwash.operators.retrieval import exact_nearest
 from tabwash.operators.text import one_line, token_windows
-from tabwash.sources.csv_files import read_csv
 from tabwash.plans.uploads import empty_files
-from tabwash.sources.uploads import header_names, split_csv
+from tabwash.sources.csv_files import read_csv
+from tabwash.sources.uploads import header_names, parse_file, split_csv
 from tabwash.sources.workbooks import CorruptWorkbook, number_text, read_excel, read_first_sheet
 from tabwash.streaming.applications import dedupe_stream
 from tests.conftest import tables
@@ -169,3 +169,12 @@ def test_empty_files_are_found_without_looking_up_owners():
         _jsparkSession=SimpleNamespace(sessionState=lambda: SimpleNamespace(newHadoopConf=lambda: None)),
         createDataFrame=lambda rows, schema: rows)
     assert empty_files(spark, "in") == [("in/x.csv",), ("in/a/z.csv",)]
+
+
+def test_a_file_is_parsed_into_arrow_rows():
+    header, second, cell, gap, empty, short, file = parse_file(7, b'a,\n"x\ny",\n1\n').to_pylist()[:7]
+    assert (header["kind"], header["column_name"], header["value"], second["column_name"]) == ("header", "a", "a", "Unnamed: 1")
+    assert (cell["row_no"], cell["column_no"], cell["value"], gap["value"], gap["padded"]) == (1, 1, "x\ny", "", False)
+    assert (empty["value"], short["row_no"], short["value"], short["padded"]) == ("1", 2, None, True)
+    assert {k: v for k, v in file.items() if v is not None} == {"file_id": 7, "kind": "file", "n_columns": 2, "n_rows": 2, "n_short": 1}
+    assert parse_file(7, b"a\n1,2\n").to_pylist()[0]["reason"] == "data row 1 has 2 fields, header has 1"
